@@ -22,16 +22,31 @@ _FIXED_WIDTH = {
 }
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Size of ``df`` in bytes: string lengths summed exactly plus fixed widths and a per-row overhead."""
+def _size_expr(df: DataFrame) -> DataFrame:
+    """One row, one column ``b``: the bytes of ``df`` as string lengths plus fixed widths and row overhead."""
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     fixed = sum(_FIXED_WIDTH.get(type(f.dataType), 16) for f in df.schema.fields
                 if not isinstance(f.dataType, T.StringType))
-    exprs = [F.count(F.lit(1)).alias("n")]
-    exprs += [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"s{i}") for i, c in enumerate(string_cols)]
-    row = df.agg(*exprs).first()
-    strings = sum(int(row[f"s{i}"]) for i in range(len(string_cols)))
-    return int(row["n"]) * (fixed + 16 + 8 * len(string_cols)) + strings
+    per_row = fixed + 16 + 8 * len(string_cols)
+    total = F.count(F.lit(1)).cast("bigint") * F.lit(per_row)
+    for c in string_cols:
+        total = total + F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).cast("bigint")
+    return df.agg(total.alias("b"))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Size of ``df`` in bytes: string lengths summed exactly plus fixed widths and a per-row overhead."""
+    return int(_size_expr(df).first()["b"])
+
+
+def measured_bytes_many(frames: list[DataFrame]) -> list[int]:
+    """``measured_bytes`` of several frames, computed by a single Spark job."""
+    stacked = None
+    for i, df in enumerate(frames):
+        part = _size_expr(df).select(F.lit(i).alias("i"), "b")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    sizes = {r["i"]: int(r["b"]) for r in stacked.collect()}
+    return [sizes[i] for i in range(len(frames))]
 
 
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:

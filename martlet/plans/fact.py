@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.dedup import latest_per_key
-from martlet.operators.joins import DEFAULT_BROADCAST_LIMIT, frequent_keys
+from martlet.operators.joins import DEFAULT_BROADCAST_LIMIT, frequent_keys, measured_bytes_many
 from martlet.operators.temporal import point_in_time_join
 
 DEFAULT_RUN_TS = "2025-01-01 02:00:00"
@@ -52,6 +52,7 @@ class JoinTuning:
     """How the point-in-time joins are executed; results do not depend on it."""
 
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+    broadcast: bool | None = None
     hot_share: float = 0.01
     salt_buckets: int = 16
 
@@ -90,16 +91,28 @@ def resolve_dimensions(lines: DataFrame, dims: Dimensions, tuning: JoinTuning |
         "valid_from", "valid_to")
     departments = dims.departments.select(
         "department_key", F.col("department_id").alias("_d_id"), "department_name", "valid_from", "valid_to")
-    common = dict(broadcast_limit=tuning.broadcast_limit, salt_by="order_item_id", salt_buckets=tuning.salt_buckets)
+    small = broadcastable(dims, tuning)
+    common = dict(salt_by="order_item_id", salt_buckets=tuning.salt_buckets)
     out = point_in_time_join(lines, customers, "order_customer_id", "_c_id", "order_date",
-                             hot_keys=hot_customers, **common)
+                             broadcast=small.customers, hot_keys=hot_customers, **common)
     out = point_in_time_join(out, products, "order_item_product_id", "_p_id", "order_date",
-                             hot_keys=hot_products, **common)
-    out = point_in_time_join(out, categories, "category_id", "_g_id", "order_date", **common)
-    out = point_in_time_join(out, departments, "department_id", "_d_id", "order_date", **common)
+                             broadcast=small.products, hot_keys=hot_products, **common)
+    out = point_in_time_join(out, categories, "category_id", "_g_id", "order_date",
+                             broadcast=small.categories, **common)
+    out = point_in_time_join(out, departments, "department_id", "_d_id", "order_date",
+                             broadcast=small.departments, **common)
     return out
 
 
+def broadcastable(dims: Dimensions, tuning: JoinTuning) -> Dimensions:
+    """Per dimension, whether its measured size allows a broadcast join (one Spark job for all four)."""
+    if tuning.broadcast is not None:
+        return Dimensions(*([tuning.broadcast] * 4))
+    frames = [dims.customers, dims.products, dims.categories, dims.departments]
+    sizes = measured_bytes_many(frames)
+    return Dimensions(*(size <= tuning.broadcast_limit for size in sizes))
+
+
 def build_fact(stg_orders: DataFrame, stg_items: DataFrame, dims: Dimensions,
                run_ts: str = DEFAULT_RUN_TS, tuning: JoinTuning | None = None,
                order_filter=None, keep_landing: bool = False) -> DataFrame:
