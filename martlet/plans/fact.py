@@ -77,8 +77,11 @@ def sales_measures(lines: DataFrame) -> DataFrame:
 
 
 def resolve_dimensions(lines: DataFrame, dims: Dimensions, tuning: JoinTuning | None = None,
-                       hot_customers=None, hot_products=None) -> DataFrame:
-    """Attach the customer, product, category and department versions valid at each line's order date."""
+                       hot_customers=None, hot_products=None, small: Dimensions | None = None) -> DataFrame:
+    """Attach the customer, product, category and department versions valid at each line's order date.
+
+    ``small`` optionally gives the broadcast decision per dimension, when it was measured already.
+    """
     tuning = tuning or JoinTuning()
     customers = dims.customers.select(
         "customer_key", F.col("customer_id").alias("_c_id"), "customer_fname", "customer_lname",
@@ -91,7 +94,7 @@ def resolve_dimensions(lines: DataFrame, dims: Dimensions, tuning: JoinTuning |
         "valid_from", "valid_to")
     departments = dims.departments.select(
         "department_key", F.col("department_id").alias("_d_id"), "department_name", "valid_from", "valid_to")
-    small = broadcastable(dims, tuning)
+    small = small or broadcastable(dims, tuning)
     common = dict(salt_by="order_item_id", salt_buckets=tuning.salt_buckets)
     out = point_in_time_join(lines, customers, "order_customer_id", "_c_id", "order_date",
                              broadcast=small.customers, hot_keys=hot_customers, **common)
@@ -115,7 +118,7 @@ def broadcastable(dims: Dimensions, tuning: JoinTuning) -> Dimensions:
 
 def build_fact(stg_orders: DataFrame, stg_items: DataFrame, dims: Dimensions,
                run_ts: str = DEFAULT_RUN_TS, tuning: JoinTuning | None = None,
-               order_filter=None, keep_landing: bool = False) -> DataFrame:
+               order_filter=None, keep_landing: bool = False, small: Dimensions | None = None) -> DataFrame:
     """The sales fact: one row per order item whose latest row joins an order.
 
     ``order_filter`` optionally restricts the lines (for example to those after
@@ -129,7 +132,7 @@ def build_fact(stg_orders: DataFrame, stg_items: DataFrame, dims: Dimensions,
         lines = lines.where(order_filter)
     hot_customers = partial(frequent_keys, stg_orders, "order_customer_id", tuning.hot_share)
     hot_products = partial(frequent_keys, stg_items, "order_item_product_id", tuning.hot_share)
-    resolved = resolve_dimensions(lines, dims, tuning, hot_customers, hot_products)
+    resolved = resolve_dimensions(lines, dims, tuning, hot_customers, hot_products, small)
     measured = sales_measures(resolved)
     fact = measured.select(
         F.col("order_item_id"), F.col("order_id"), F.col("order_date"),

@@ -13,7 +13,7 @@ from martlet.operators.quality import relationship_orphans, row_counts, run_chec
 from martlet.operators.scd2 import current_rows
 from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
-from martlet.plans import reports
+from martlet.plans import incremental, reports
 from martlet.plans.checks import SOURCE_RELATIONSHIPS, declared_checks
 from martlet.plans.mart import Mart
 from martlet.plans.sources import RAW_TABLES, RetailSources
@@ -21,9 +21,14 @@ from martlet.plans.staging import STAGERS
 from martlet.session import apply_mart_conf
 
 
-def _mart(spark: SparkSession, folder: str) -> Mart:
+def _mart(spark: SparkSession, folder: str, materialize: bool = True) -> Mart:
     apply_mart_conf(spark)
-    return Mart(spark, folder)
+    return Mart(spark, folder, materialize=materialize)
+
+
+def _lazy_mart(spark: SparkSession, folder: str) -> Mart:
+    """A mart whose tables stay lazy, for reports computed in one plan from the sources."""
+    return _mart(spark, folder, materialize=False)
 
 
 # Staging and the demonstration model -------------------------------------------------------------------------
@@ -86,15 +91,15 @@ def scd2_timestamp_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(_mart(spark, folder).history("customers"))
+    return current_rows(_lazy_mart(spark, folder).history("customers"))
 
 
 def current_products(spark: SparkSession, folder: str) -> DataFrame:
-    return current_rows(_mart(spark, folder).history("products"))
+    return current_rows(_lazy_mart(spark, folder).history("products"))
 
 
 def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
+    mart = _lazy_mart(spark, folder)
     keys = {"customers": "customer_id", "products": "product_id", "categories": "category_id",
             "departments": "department_id"}
     parts = [reports.history_problems(mart.history(e), k, e) for e, k in keys.items()]
@@ -123,27 +128,27 @@ def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return dimmod.dim_dates(_mart(spark, folder).fact())
+    return dimmod.dim_dates(_lazy_mart(spark, folder).fact())
 
 
 def customers_as_of(spark: SparkSession, folder: str, at: str = "2023-06-15 12:00:00") -> DataFrame:
-    return reports.customers_as_of(_mart(spark, folder).dimension("customers"), at)
+    return reports.customers_as_of(_lazy_mart(spark, folder).dimension("customers"), at)
 
 
 def product_category_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_category_movement(_mart(spark, folder).dimension("products"))
+    return reports.product_category_movement(_lazy_mart(spark, folder).dimension("products"))
 
 
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_price_changes(_mart(spark, folder).dimension("products"))
+    return reports.product_price_changes(_lazy_mart(spark, folder).dimension("products"))
 
 
 def customer_address_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_address_changes(_mart(spark, folder).dimension("customers"))
+    return reports.customer_address_changes(_lazy_mart(spark, folder).dimension("customers"))
 
 
 def category_department_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_department_movement(_mart(spark, folder).dimension("categories"))
+    return reports.category_department_movement(_lazy_mart(spark, folder).dimension("categories"))
 
 
 # The fact and its reports -----------------------------------------------------------------------------------
@@ -154,7 +159,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(fn):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_mart(spark, folder).fact())
+        return fn(_lazy_mart(spark, folder).fact())
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -175,13 +180,13 @@ unresolved_fact_lines = _report(reports.unresolved_fact_lines)
 
 
 def sales_by_department_current(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
+    mart = _lazy_mart(spark, folder)
     return reports.sales_by_department_current(mart.fact(), mart.dimension("products"),
                                                mart.dimension("categories"), mart.dimension("departments"))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
+    mart = _lazy_mart(spark, folder)
     return reports.fact_reconciliation(mart.staged("orders"), mart.staged("order_items"), mart.fact())
 
 
@@ -215,3 +220,30 @@ def check_source_relationships(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Incremental maintenance ------------------------------------------------------------------------------------
+
+def fact_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after every scheduled run, each loading lines strictly after the high-water mark."""
+    return incremental.incremental_fact(spark, _mart(spark, folder))
+
+
+def fact_sales_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after every scheduled run, each reprocessing the seven days before the mark."""
+    return incremental.incremental_fact(spark, _mart(spark, folder), lookback_days=7)
+
+
+def order_status_current(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_status_current(_mart(spark, folder).staged("orders"))
+
+
+def late_lines_missed(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder)
+    return reports.late_lines_missed(mart.fact(), incremental.incremental_fact(spark, mart))
+
+
+def stale_fact_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder)
+    return reports.stale_fact_statuses(incremental.incremental_fact(spark, mart),
+                                       reports.order_status_current(mart.staged("orders")))

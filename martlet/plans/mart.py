@@ -1,9 +1,10 @@
 """One build of the mart over a folder of source tables.
 
-Histories, dimensions and the fact are published to a ``TableStore`` the
-first time they are needed, so every later step reads the written table and
-not the whole lineage, and a size check on a dimension costs one scan of a
-small stored table.
+With ``materialize`` on, histories, dimensions and the fact are published to a
+``TableStore`` the first time they are needed, so every later step reads the
+written table and not the whole lineage.  With it off, they stay lazy
+DataFrames and a report becomes a single Spark plan from the source tables to
+its result, which Catalyst prunes and pipelines end to end.
 """
 
 from __future__ import annotations
@@ -31,13 +32,30 @@ _DIM_BUILDERS = {
 
 class Mart:
     def __init__(self, spark: SparkSession, folder: str, store: TableStore | None = None,
-                 run_ts: str = DEFAULT_RUN_TS, tuning: JoinTuning | None = None):
+                 run_ts: str = DEFAULT_RUN_TS, tuning: JoinTuning | None = None, materialize: bool = True):
         self.spark = spark
         self.sources = RetailSources(spark, folder)
-        self.store = store or TableStore(spark, new_work_dir(spark, "mart"))
+        self.materialize = materialize
+        self._store = store
+        self._lazy: dict[str, DataFrame] = {}
         self.run_ts = run_ts
         self.tuning = tuning or JoinTuning()
 
+    @property
+    def store(self) -> TableStore:
+        if self._store is None:
+            self._store = TableStore(self.spark, new_work_dir(self.spark, "mart"))
+        return self._store
+
+    def _table(self, name: str, build) -> DataFrame:
+        if not self.materialize:
+            if name not in self._lazy:
+                self._lazy[name] = build()
+            return self._lazy[name]
+        if not self.store.exists(name):
+            self.store.write(name, build())
+        return self.store.read(name)
+
     def staged(self, name: str) -> DataFrame:
         return STAGERS[name](self.sources.raw(name))
 
@@ -45,26 +63,19 @@ class Mart:
         return self.sources.table(EXTRACTS[entity])
 
     def history(self, entity: str) -> DataFrame:
-        name = f"snap_{entity}"
-        if not self.store.exists(name):
-            self.store.write(name, histmod.replay_history(self.extracts(entity), entity))
-        return self.store.read(name)
+        return self._table(f"snap_{entity}", lambda: histmod.replay_history(self.extracts(entity), entity))
 
     def dimension(self, entity: str) -> DataFrame:
-        name = f"dim_{entity}"
-        if not self.store.exists(name):
-            self.store.write(name, _DIM_BUILDERS[entity](self.history(entity)))
-        return self.store.read(name)
+        return self._table(f"dim_{entity}", lambda: _DIM_BUILDERS[entity](self.history(entity)))
 
     def dimensions(self) -> Dimensions:
         return Dimensions(*(self.dimension(e) for e in ENTITIES))
 
     def fact(self) -> DataFrame:
-        if not self.store.exists("fact_sales"):
-            fact = build_fact(self.staged("orders"), self.staged("order_items"), self.dimensions(),
-                              run_ts=self.run_ts, tuning=self.tuning, keep_landing=True)
-            self.store.write("fact_sales", fact)
-        return self.store.read("fact_sales")
+        """The fact, with the landing times of the order and item rows it used."""
+        return self._table("fact_sales", lambda: build_fact(
+            self.staged("orders"), self.staged("order_items"), self.dimensions(),
+            run_ts=self.run_ts, tuning=self.tuning, keep_landing=True))
 
     def fact_table(self) -> DataFrame:
         """The fact with exactly its published columns."""

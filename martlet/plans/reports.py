@@ -215,3 +215,38 @@ def history_problems(history: DataFrame, key: str, entity: str) -> DataFrame:
     return exploded.where(F.col("problem").isNotNull()).select(
         F.lit(entity).alias("entity"), F.col("natural_key").cast("bigint"), "problem",
         F.col("versions").cast("bigint"))
+
+
+def order_status_current(stg_orders: DataFrame) -> DataFrame:
+    """Current status of every order from its appended rows, with delivery counts and landing span.
+
+    One aggregation per order id: partial aggregates are combined before the
+    shuffle, so an order delivered very many times is reduced map-side.
+    """
+    latest = F.max_by(F.struct("order_status", "order_date"), F.struct("landed_at", "order_status", "order_date"))
+    return stg_orders.groupBy("order_id").agg(
+        latest.alias("_latest"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("order_status").alias("status_values"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    ).select("order_id", F.col("_latest.order_date").alias("order_date"),
+             F.col("_latest.order_status").alias("order_status"),
+             F.col("deliveries").cast("bigint"), F.col("status_values").cast("bigint"),
+             "first_landed_at", "last_landed_at")
+
+
+def late_lines_missed(full_fact: DataFrame, incremental_fact: DataFrame) -> DataFrame:
+    """Lines of the full build that the strict incremental fact never loaded, with their landing times."""
+    loaded = incremental_fact.select("order_item_id")
+    return full_fact.join(loaded, "order_item_id", "left_anti").select(
+        "order_item_id", "order_id", "order_date", "order_landed_at", "item_landed_at")
+
+
+def stale_fact_statuses(incremental_fact: DataFrame, status_current: DataFrame) -> DataFrame:
+    """Fact lines whose order status differs (null-safely) from the order's current status."""
+    current = status_current.select("order_id", F.col("order_status").alias("current_status"))
+    joined = incremental_fact.select("order_item_id", "order_id", F.col("order_status").alias("fact_status"),
+                                     "loaded_at").join(current, "order_id", "left")
+    return joined.where(~F.col("fact_status").eqNullSafe(F.col("current_status"))).select(
+        "order_item_id", "order_id", "fact_status", "current_status", "loaded_at")
