@@ -18,7 +18,10 @@ from martlet.plans.checks import SOURCE_RELATIONSHIPS, declared_checks
 from martlet.plans.mart import Mart
 from martlet.plans.sources import RAW_TABLES, RetailSources
 from martlet.plans.staging import STAGERS
-from martlet.session import apply_mart_conf
+from martlet.plans.loads import LandingLoader
+from martlet.session import apply_mart_conf, new_work_dir
+from martlet.sources.landed import load_csv, load_json
+from martlet.sources.tables import TableStore
 
 
 def _mart(spark: SparkSession, folder: str, materialize: bool = True) -> Mart:
@@ -247,3 +250,43 @@ def stale_fact_statuses(spark: SparkSession, folder: str) -> DataFrame:
     mart = _mart(spark, folder)
     return reports.stale_fact_statuses(incremental.incremental_fact(spark, mart),
                                        reports.order_status_current(mart.staged("orders")))
+
+
+# Loading landed files ---------------------------------------------------------------------------------------
+
+def _csv_load(target: str):
+    def job(spark: SparkSession, folder: str, skip_header: bool = True) -> DataFrame:
+        apply_mart_conf(spark)
+        return load_csv(RetailSources(spark, folder).landed_files, target, skip_header).rows
+    job.__name__ = f"raw_load_{target}"
+    job.__doc__ = f"Typed rows of every accepted CSV delivery for the raw {target} table."
+    return job
+
+
+def _json_load(target: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        apply_mart_conf(spark)
+        return load_json(RetailSources(spark, folder).landed_files, target).rows
+    job.__name__ = f"json_load_{target}"
+    job.__doc__ = f"Typed rows of every valid JSON line delivered for the {target} table."
+    return job
+
+
+raw_load_orders = _csv_load("orders")
+raw_load_order_items = _csv_load("order_items")
+raw_load_customers = _csv_load("customers")
+raw_load_products = _csv_load("products")
+raw_load_categories = _csv_load("categories")
+raw_load_departments = _csv_load("departments")
+json_load_products = _json_load("products")
+json_load_categories = _json_load("categories")
+json_load_departments = _json_load("departments")
+
+
+def load_new_files_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed delivery into its raw table once, reporting the status of each delivery."""
+    apply_mart_conf(spark)
+    store = TableStore(spark, new_work_dir(spark, "landing"))
+    loader = LandingLoader(spark, store, RetailSources(spark, folder).landed_files)
+    loader.run()
+    return loader.report()
