@@ -5,7 +5,8 @@ Four kinds of check, each passing when it finds no violation:
 * ``not_null``: rows whose column is NULL;
 * ``unique``: distinct non-NULL values that occur more than once;
 * ``accepted_values``: distinct non-NULL values outside a list;
-* ``relationships``: child rows whose non-NULL key is absent from the parent.
+* ``relationships``: child rows whose non-NULL key is absent from the parent
+  (counted as rows, repeats included).
 
 ``run_checks`` stacks the inputs of all checks of one kind into a single
 aggregation (one shuffle for every uniqueness test of every table), and counts
@@ -100,13 +101,14 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
     found = violations(tables, checks)
     declared = _checks_frame(spark, checks)
     if found is None:
-        counts = declared.select("check_id").withColumn("failures", F.lit(0).cast("bigint")).limit(0)
+        counts = declared.select("check_id", F.lit(0).cast("bigint").alias("row_sum"),
+                                 F.lit(0).cast("bigint").alias("values")).limit(0)
     else:
-        # not_null reports a row count; the others count offending values.
-        counts = found.groupBy("check_id").agg(
-            F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(F.lit(1))).cast("bigint").alias("failures"))
+        counts = found.groupBy("check_id").agg(F.sum("rows").alias("row_sum"), F.count(F.lit(1)).alias("values"))
     report = declared.join(F.broadcast(counts), "check_id", "left")
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    # not_null and relationships count offending rows; unique and accepted_values count offending values.
+    by_rows = F.col("test_name").isin("not_null", "relationships")
+    failures = F.coalesce(F.when(by_rows, F.col("row_sum")).otherwise(F.col("values")), F.lit(0)).cast("bigint")
     return report.select("layer", "table_name", "column_name", "test_name", failures.alias("failures"),
                          (failures == 0).alias("passed"))
 
