@@ -19,6 +19,7 @@ from martlet.plans.mart import Mart
 from martlet.plans.sources import RAW_TABLES, RetailSources
 from martlet.plans.staging import STAGERS
 from martlet.plans.loads import LandingLoader
+from martlet.plans.refresh import MartRefresh
 from martlet.session import apply_mart_conf, new_work_dir
 from martlet.sources.landed import load_csv, load_json
 from martlet.sources.tables import TableStore
@@ -290,3 +291,9 @@ def load_new_files_once(spark: SparkSession, folder: str) -> DataFrame:
     loader = LandingLoader(spark, store, RetailSources(spark, folder).landed_files)
     loader.run()
     return loader.report()
+
+
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the whole mart at every extract run and once after, reporting each refresh."""
+    apply_mart_conf(spark)
+    return MartRefresh(spark, folder, TableStore(spark, new_work_dir(spark, "refresh"))).run_all()

@@ -1,7 +1,7 @@
 -- Current status of every order: the latest-landed row's status and date, with delivery counts.
 SELECT order_id,
-       arg_max(order_date, landed_at) AS order_date,
-       arg_max(order_status, landed_at) AS order_status,
+       arg_max_null(order_date, landed_at) AS order_date,
+       arg_max_null(order_status, landed_at) AS order_status,
        COUNT(*) AS deliveries,
        COUNT(DISTINCT order_status) AS status_values,
        MIN(landed_at) AS first_landed_at,
