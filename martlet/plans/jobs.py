@@ -158,7 +158,10 @@ def category_department_movement(spark: SparkSession, folder: str) -> DataFrame:
 # The fact and its reports -----------------------------------------------------------------------------------
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).fact_table()
+    """Build the fact in one plan from the sources and publish it; returns the published table."""
+    mart = _lazy_mart(spark, folder)
+    store = TableStore(spark, new_work_dir(spark, "fact"))
+    return store.write("fact_sales", mart.fact_table())
 
 
 def _report(fn):
