@@ -48,7 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only a
     local session without that setting gets a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         spark.sparkContext.setCheckpointDir(root)
         return spark.sparkContext.getCheckpointDir() or root
