@@ -8,10 +8,10 @@ Four kinds of check, each passing when it finds no violation:
 * ``relationships``: child rows whose non-NULL key is absent from the parent
   (counted as rows, repeats included).
 
-``run_checks`` stacks the inputs of all checks of one kind into a single
-aggregation (one shuffle for every uniqueness test of every table), and counts
-child keys per key before anti-joining them to their parent, so a hot key is
-combined map-side before it is shuffled.  The result always has one row per
+``run_checks`` scans each table once and sends the offending values of every
+not-null, unique and accepted-values check of every table through a single
+aggregation, and counts child keys per key before anti-joining them to their
+parent, so a hot key is combined map-side before it is shuffled.  The result always has one row per
 declared check; an empty table passes.
 """
 
@@ -49,36 +49,40 @@ def _value_text(col: str) -> F.Column:
 
 
 def violations(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame | None:
-    """Offending values per check: (check_id, value, rows).  not_null gives one row with a NULL value."""
-    parts = []
+    """Offending values per check: (check_id, value, rows).  not_null gives one row with a NULL value.
+
+    Each table is scanned once: every row emits a (check, value) pair for each
+    column-level check it violates or must be counted for, and all pairs of all
+    tables go through one aggregation, combined map-side before its shuffle.
+    Relationship checks count child keys first and anti-join them to the parent.
+    """
     by_table: dict[str, list[Check]] = {}
     for c in checks:
-        by_table.setdefault(c.table, []).append(c)
+        if c.test != "relationships":
+            by_table.setdefault(c.table, []).append(c)
+    parts = []
     for table, table_checks in by_table.items():
-        df = tables[table]
-        nn = [c for c in table_checks if c.test == "not_null"]
-        if nn:
-            agg = df.agg(*[F.sum(F.col(c.column).isNull().cast("bigint")).alias(f"n{i}") for i, c in enumerate(nn)])
-            stacked = agg.select(F.explode(F.array(*[
-                F.struct(F.lit(c.id).alias("check_id"), F.lit(None).cast("string").alias("value"),
-                         F.coalesce(F.col(f"n{i}"), F.lit(0)).alias("rows")) for i, c in enumerate(nn)])).alias("s"))
-            parts.append(stacked.select("s.*").where(F.col("rows") > 0))
+        col = F.col
+        pairs = []
         for c in table_checks:
-            if c.test == "unique":
-                parts.append(df.where(F.col(c.column).isNotNull()).select(
-                    F.lit(c.id).alias("check_id"), _value_text(c.column).alias("value")))
+            check_id = F.lit(c.id)
+            if c.test == "not_null":
+                pairs.append(F.when(col(c.column).isNull(), F.struct(check_id.alias("check_id"),
+                                                                      F.lit(None).cast("string").alias("value"))))
+            elif c.test == "unique":
+                pairs.append(F.when(col(c.column).isNotNull(), F.struct(check_id.alias("check_id"),
+                                                                         _value_text(c.column).alias("value"))))
             elif c.test == "accepted_values":
-                bad = df.where(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)))
-                parts.append(bad.select(F.lit(c.id).alias("check_id"), _value_text(c.column).alias("value")))
-    keyed = [p for p in parts if "rows" not in p.columns]
-    counted = [p for p in parts if "rows" in p.columns]
-    results = list(counted)
-    stacked_values = _union(keyed)
-    if stacked_values is not None:
-        per_value = stacked_values.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("rows"))
+                outside = col(c.column).isNotNull() & ~col(c.column).isin(list(c.values))
+                pairs.append(F.when(outside, F.struct(check_id.alias("check_id"), _value_text(c.column).alias("value"))))
+        emitted = tables[table].select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull())
+        parts.append(emitted.select("p.check_id", "p.value"))
+    results = []
+    stacked = _union(parts)
+    if stacked is not None:
+        per_value = stacked.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("rows"))
         unique_ids = [c.id for c in checks if c.test == "unique"]
-        per_value = per_value.where(~F.col("check_id").isin(unique_ids) | (F.col("rows") > 1))
-        results.append(per_value)
+        results.append(per_value.where(~F.col("check_id").isin(unique_ids) | (F.col("rows") > 1)))
     for c in checks:
         if c.test != "relationships":
             continue

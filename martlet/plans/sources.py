@@ -18,9 +18,12 @@ class RetailSources:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.folder, name)
+        if name not in self._tables:
+            self._tables[name] = read_source(self.spark, self.folder, name)
+        return self._tables[name]
 
     def raw(self, name: str) -> DataFrame:
         return self.table(f"raw_{name}")

@@ -69,6 +69,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._readers: dict[str, DataFrame] = {}
+
+    def _reader(self, path: str) -> DataFrame:
+        # Versions never change once published, so one reader per version path is reused.
+        if path not in self._readers:
+            self._readers[path] = self.spark.read.parquet(path)
+        return self._readers[path]
 
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/_MANIFEST.json"
@@ -84,7 +91,7 @@ class TableStore:
         manifest = self.manifest(name)
         if manifest is None:
             return None
-        return self.spark.read.parquet(manifest["path"])
+        return self._reader(manifest["path"])
 
     def meta(self, name: str) -> dict:
         manifest = self.manifest(name)
@@ -102,7 +109,7 @@ class TableStore:
         writer.parquet(path)
         write_text_atomic(self.spark, self._manifest_path(name),
                           json.dumps({"number": number, "path": path, "meta": meta or {}}))
-        return self.spark.read.parquet(path)
+        return self._reader(path)
 
     def set_meta(self, name: str, meta: dict) -> None:
         """Replace the metadata of the current version without writing data."""
