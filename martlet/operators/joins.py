@@ -23,7 +23,7 @@ _FIXED_WIDTH = {
 
 
 def _size_expr(df: DataFrame) -> DataFrame:
-    """One row, one column ``b``: the bytes of ``df`` as string lengths plus fixed widths and row overhead."""
+    """One row with ``b``, the bytes of ``df`` as string lengths plus fixed widths and row overhead, and ``n`` rows."""
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     fixed = sum(_FIXED_WIDTH.get(type(f.dataType), 16) for f in df.schema.fields
                 if not isinstance(f.dataType, T.StringType))
@@ -31,7 +31,7 @@ def _size_expr(df: DataFrame) -> DataFrame:
     total = F.count(F.lit(1)).cast("bigint") * F.lit(per_row)
     for c in string_cols:
         total = total + F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).cast("bigint")
-    return df.agg(total.alias("b"))
+    return df.agg(total.alias("b"), F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -39,14 +39,19 @@ def measured_bytes(df: DataFrame) -> int:
     return int(_size_expr(df).first()["b"])
 
 
-def measured_bytes_many(frames: list[DataFrame]) -> list[int]:
-    """``measured_bytes`` of several frames, computed by a single Spark job."""
+def measured_bytes_and_rows(frames: list[DataFrame]) -> list[tuple[int, int]]:
+    """(bytes, rows) of several frames, computed by a single Spark job."""
     stacked = None
     for i, df in enumerate(frames):
-        part = _size_expr(df).select(F.lit(i).alias("i"), "b")
+        part = _size_expr(df).select(F.lit(i).alias("i"), "b", "n")
         stacked = part if stacked is None else stacked.unionByName(part)
-    sizes = {r["i"]: int(r["b"]) for r in stacked.collect()}
-    return [sizes[i] for i in range(len(frames))]
+    found = {r["i"]: (int(r["b"]), int(r["n"])) for r in stacked.collect()}
+    return [found[i] for i in range(len(frames))]
+
+
+def measured_bytes_many(frames: list[DataFrame]) -> list[int]:
+    """``measured_bytes`` of several frames, computed by a single Spark job."""
+    return [b for b, _ in measured_bytes_and_rows(frames)]
 
 
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:

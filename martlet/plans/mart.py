@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
-from martlet.plans.fact import DEFAULT_RUN_TS, FACT_COLUMNS, Dimensions, JoinTuning, build_fact
+from martlet.operators.joins import measured_bytes_and_rows
+from martlet.plans.fact import DEFAULT_RUN_TS, FACT_COLUMNS, Dimensions, JoinTuning, broadcastable, build_fact
+from martlet.plans.history import SPECS
 from martlet.plans.sources import RetailSources
 from martlet.plans.staging import STAGERS
 from martlet.session import new_work_dir
 from martlet.sources.tables import TableStore
 
 ENTITIES = ("customers", "products", "categories", "departments")
+# Bytes a version adds beyond its tracked columns: surrogate key and version id text, three timestamps, overhead.
+VERSION_OVERHEAD = 2 * (32 + 8) + 3 * 8 + 16
 EXTRACTS = {"customers": "customer_extracts", "products": "product_extracts",
             "categories": "category_extracts", "departments": "department_extracts"}
 _DIM_BUILDERS = {
@@ -71,11 +75,33 @@ class Mart:
     def dimensions(self) -> Dimensions:
         return Dimensions(*(self.dimension(e) for e in ENTITIES))
 
+    def broadcast_plan(self) -> Dimensions:
+        """Per dimension, whether it may be broadcast.
+
+        A stored dimension is measured directly.  A lazy one is bounded by its
+        extracts: a history holds at most one version per extract row, with the
+        same tracked columns plus fixed-size bookkeeping, so one scan of the
+        extracts proves the bound without computing the history.  Only a bound
+        above the limit makes the dimension itself be measured.
+        """
+        if self.tuning.broadcast is not None:
+            return Dimensions(*([self.tuning.broadcast] * 4))
+        if self.materialize:
+            return broadcastable(self.dimensions(), self.tuning)
+        projected = [self.extracts(e).select(SPECS[e].key, *SPECS[e].tracked) for e in ENTITIES]
+        bounds = [size + rows * VERSION_OVERHEAD for size, rows in measured_bytes_and_rows(projected)]
+        decisions = [b <= self.tuning.broadcast_limit for b in bounds]
+        if not all(decisions):
+            exact = broadcastable(self.dimensions(), self.tuning)
+            decisions = [d or x for d, x in zip(decisions, (exact.customers, exact.products, exact.categories,
+                                                               exact.departments))]
+        return Dimensions(*decisions)
+
     def fact(self) -> DataFrame:
         """The fact, with the landing times of the order and item rows it used."""
         return self._table("fact_sales", lambda: build_fact(
             self.staged("orders"), self.staged("order_items"), self.dimensions(),
-            run_ts=self.run_ts, tuning=self.tuning, keep_landing=True))
+            run_ts=self.run_ts, tuning=self.tuning, keep_landing=True, small=self.broadcast_plan()))
 
     def fact_table(self) -> DataFrame:
         """The fact with exactly its published columns."""

@@ -13,6 +13,8 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +50,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """``{value: directory}`` of the ``column=value`` directories directly below ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    out = {}
+    if not fs.exists(hpath):
+        return out
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            out[name[len(column) + 1:]] = status.getPath().toString()
+    return out
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file by writing a sibling and renaming it into place."""
     fs, hpath, jvm = _fs(spark, path)
@@ -91,8 +106,46 @@ class TableStore:
         manifest = self.manifest(name)
         if manifest is None:
             return None
+        if "parts" in manifest:
+            return self.read_parts(name, None, manifest)
         return self._reader(manifest["path"])
 
+    def read_parts(self, name: str, values: list[str] | None, manifest: dict | None = None) -> DataFrame:
+        """The rows of a partitioned table, restricted to the partitions ``values`` (all when None)."""
+        manifest = manifest or self.manifest(name)
+        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
+        parts = manifest["parts"]
+        dirs = sorted(parts[v] for v in parts if values is None or v in values)
+        key = "|".join(dirs)
+        if key not in self._readers:
+            self._readers[key] = (self.spark.read.schema(schema).parquet(*dirs) if dirs
+                                  else self.spark.createDataFrame([], schema))
+        return self._readers[key]
+
+    def partitions(self, name: str) -> list[str]:
+        manifest = self.manifest(name)
+        return sorted(manifest.get("parts", {})) if manifest else []
+
+    def write_partitions(self, name: str, df: DataFrame, part: F.Column, replace: list[str] | None = None,
+                         meta: dict | None = None) -> DataFrame:
+        """Publish a version whose partitions in ``replace`` (every partition when None) hold ``df``.
+
+        ``part`` computes each row's partition value.  Only the partitions in
+        ``replace`` are written; the others keep the directories of the
+        previous version.  A replaced partition for which ``df`` has no rows
+        is left out, so no stale rows survive.
+        """
+        previous = self.manifest(name)
+        number = (previous["number"] + 1) if previous else 1
+        path = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("_part", part).write.mode("error").partitionBy("_part").parquet(path)
+        written = list_partition_dirs(self.spark, path, "_part")
+        kept = {} if previous is None or replace is None else {
+            k: v for k, v in previous["parts"].items() if k not in set(replace)}
+        manifest = {"number": number, "parts": {**kept, **written}, "schema": df.schema.json(), "meta": meta or {}}
+        write_text_atomic(self.spark, self._manifest_path(name), json.dumps(manifest))
+        return self.read_parts(name, None, manifest)
+
     def meta(self, name: str) -> dict:
         manifest = self.manifest(name)
         return dict(manifest.get("meta", {})) if manifest else {}
