@@ -64,7 +64,21 @@ def empty_history(spark, source: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def merge_runs(history: DataFrame | None, source: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Apply every run in ``source`` (rows tagged by ``spec.run_col``) to ``history`` in run order."""
+    """Apply every run in ``source`` (rows tagged by ``spec.run_col``) to ``history`` in run order.
+
+    Only the history of keys present in ``source`` can change, so only those
+    keys' versions go through the window; the others pass through untouched
+    with an anti-join against the source's keys.
+    """
+    if history is not None:
+        keys = source.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
+        untouched = history.join(keys, spec.key, "left_anti").select(*spec.columns)
+        touched = history.join(keys, spec.key, "left_semi")
+        return untouched.unionByName(_merge(touched, source, spec))
+    return _merge(None, source, spec)
+
+
+def _merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec) -> DataFrame:
     key, tracked = spec.key, list(spec.tracked)
     timestamp_rule = spec.strategy == "timestamp"
     if spec.strategy not in ("check", "timestamp"):
