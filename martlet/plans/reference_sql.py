@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def _text(name: str) -> str:
+def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -24,7 +24,7 @@ def _needs(text: str) -> list[str]:
     return []
 
 
-def _body(text: str) -> str:
+def sql_body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
@@ -41,14 +41,14 @@ def reference_sql(name: str) -> str:
             return
         if n in stack:
             raise ValueError(f"circular SQL dependency at {n}")
-        for dep in _needs(_text(n)):
+        for dep in _needs(sql_text(n)):
             visit(dep, stack + (n,))
         order.append(n)
 
     visit(name)
     deps = order[:-1]
-    final = _body(_text(name))
+    final = sql_body(sql_text(name))
     if not deps:
         return final
-    ctes = ",\n".join(f"{d} AS (\n{_body(_text(d))}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{sql_body(sql_text(d))}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{final}\n)"
