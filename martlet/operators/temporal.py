@@ -36,14 +36,20 @@ def point_in_time_join(left: DataFrame, dim: DataFrame, left_key: str, dim_key:
     if use_broadcast:
         joined = left.join(F.broadcast(d), (F.col(left_key) == F.col(dk)) & in_interval, "left")
         return joined.drop(vf, vt, dk)
+    # Rows with a NULL key or time can never match; they bypass the shuffle instead of all landing in one task.
+    unmatched = F.col(left_key).isNull() | F.col(at).isNull()
+    bypass = left.where(unmatched).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in d.schema.fields if f.name not in (vf, vt, dk)])
+    probe = left.where(~unmatched)
     hot = hot_keys() if callable(hot_keys) else hot_keys
     if hot and salt_by:
-        ls, ds = salted_pairs(left, d, left_key, dk, hot, salt_by, salt_buckets)
+        ls, ds = salted_pairs(probe, d, left_key, dk, hot, salt_by, salt_buckets)
         ds = ds.withColumnRenamed("_salt", "_pit_salt")
         cond = (F.col(left_key) == F.col(dk)) & (F.col("_salt") == F.col("_pit_salt")) & in_interval
-        return ls.join(ds, cond, "left").drop(vf, vt, dk, "_salt", "_pit_salt")
-    joined = left.join(d, (F.col(left_key) == F.col(dk)) & in_interval, "left")
-    return joined.drop(vf, vt, dk)
+        joined = ls.join(ds, cond, "left").drop(vf, vt, dk, "_salt", "_pit_salt")
+    else:
+        joined = probe.join(d, (F.col(left_key) == F.col(dk)) & in_interval, "left").drop(vf, vt, dk)
+    return joined.unionByName(bypass)
 
 
 def as_of(dim: DataFrame, at, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:

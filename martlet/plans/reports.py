@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.aggregates import sales_by
-from martlet.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
+from martlet.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, frequent_keys, salted_pairs
 from martlet.operators.temporal import as_of, attribute_changes
 from martlet.plans.fact import SURROGATE_KEYS
 
@@ -69,14 +69,19 @@ def sales_by_department_current(fact: DataFrame, dim_products: DataFrame, dim_ca
     """All sales restated under today's product hierarchy.
 
     The product-to-department map has one row per product; it is broadcast when
-    its measured size allows, which keeps a hot product's lines in their tasks.
+    its measured size allows, and otherwise hot products are salted.
     """
     mapping = current_hierarchy(dim_products, dim_categories, dim_departments)
+    lines = fact.select("order_item_id", "product_id", "order_id", "quantity", "gross_sales_amount",
+                        "discount_amount", "net_sales_amount")
     if fits_broadcast(mapping, broadcast_limit):
-        mapping = F.broadcast(mapping)
-    lines = fact.select("product_id", "order_id", "quantity", "gross_sales_amount", "discount_amount",
-                        "net_sales_amount")
-    joined = lines.join(mapping, F.col("product_id") == F.col("_p"), "left")
+        joined = lines.join(F.broadcast(mapping), F.col("product_id") == F.col("_p"), "left")
+    else:
+        # A hot product's lines are spread over several tasks, its one mapping row replicated to each.
+        hot = frequent_keys(lines, "product_id")
+        ls, ms = salted_pairs(lines, mapping, "product_id", "_p", hot, "order_item_id")
+        ms = ms.withColumnRenamed("_salt", "_m_salt")
+        joined = ls.join(ms, (F.col("product_id") == F.col("_p")) & (F.col("_salt") == F.col("_m_salt")), "left")
     return sales_by(joined, "department_id", "department_name")
 
 

@@ -30,3 +30,12 @@ def test_scan_prunes_columns(spark, data_dir):
     mart = Mart(spark, str(data_dir / "sf0.001"), materialize=False)
     text = plan_text(sales_by_department(mart.fact()))
     assert "customer_password" not in text
+
+
+def test_shuffle_path_builds_the_same_fact(spark, data_dir):
+    folder = str(data_dir / "odd")
+    facts = []
+    for broadcast in (True, False):
+        mart = Mart(spark, folder, materialize=False, tuning=JoinTuning(broadcast=broadcast, hot_share=0.01))
+        facts.append(sorted(map(str, map(tuple, mart.fact_table().collect()))))
+    assert facts[0] == facts[1] and len(facts[0]) > 0

@@ -48,6 +48,24 @@ def test_strategies_agree(spark):
     assert result(salted) == expected
 
 
+def test_null_keys_bypass_the_shuffle(spark):
+    dim, left = frames(spark)
+    plain = result(point_in_time_join(left, dim, "key", "k", "at", broadcast=True))
+    assert result(point_in_time_join(left, dim, "key", "k", "at", broadcast=False)) == plain
+    assert point_in_time_join(left, dim, "key", "k", "at", broadcast=False).columns == \
+        point_in_time_join(left, dim, "key", "k", "at", broadcast=True).columns
+
+
+def test_current_hierarchy_report_salted(spark, data_dir):
+    from martlet.plans import reports
+    from martlet.plans.mart import Mart
+    mart = Mart(spark, str(data_dir / "sf0.001"), materialize=False)
+    args = (mart.fact(), mart.dimension("products"), mart.dimension("categories"), mart.dimension("departments"))
+    broadcast = sorted(map(str, map(tuple, reports.sales_by_department_current(*args).collect())))
+    salted = sorted(map(str, map(tuple, reports.sales_by_department_current(*args, broadcast_limit=0).collect())))
+    assert salted == broadcast
+
+
 def test_as_of_and_changes(spark):
     dim, _ = frames(spark)
     assert sorted(r["name"] for r in as_of(dim, "2022-03-01 02:00:00").collect()) == ["new", "only"]
