@@ -300,3 +300,6 @@ def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the whole mart at every extract run and once after, reporting each refresh."""
     apply_mart_conf(spark)
     return MartRefresh(spark, folder, TableStore(spark, new_work_dir(spark, "refresh"))).run_all()
+
+
+customer_retention = _report(reports.customer_retention)

@@ -255,3 +255,20 @@ def stale_fact_statuses(incremental_fact: DataFrame, status_current: DataFrame)
                                      "loaded_at").join(current, "order_id", "left")
     return joined.where(~F.col("fact_status").eqNullSafe(F.col("current_status"))).select(
         "order_item_id", "order_id", "fact_status", "current_status", "loaded_at")
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Per month: buying customers, how many of them buy again the next month, and the share retained.
+
+    Customer-months are made distinct first (partial aggregation), so the
+    self-join pairs at most one row per customer and month with one row of the
+    following month.
+    """
+    active = fact.where(F.col("customer_id").isNotNull() & F.col("order_date_key").isNotNull()).select(
+        "customer_id", F.trunc("order_date_key", "month").alias("month")).distinct()
+    following = active.select("customer_id", F.add_months("month", -1).alias("month"), F.lit(1).alias("_again"))
+    joined = active.join(following, ["customer_id", "month"], "left")
+    per_month = joined.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("customers"),
+                                            F.count("_again").cast("bigint").alias("retained"))
+    return per_month.select("month", "customers", "retained",
+                            (F.col("retained") / F.col("customers")).cast("decimal(9,4)").alias("retention_rate"))
