@@ -171,3 +171,9 @@ class TableStore:
             raise KeyError(name)
         manifest["meta"] = meta
         write_text_atomic(self.spark, self._manifest_path(name), json.dumps(manifest))
+
+    def record(self, name: str, meta: dict) -> None:
+        """Publish ``meta`` under ``name`` with no data: a durable, atomically replaced progress record."""
+        manifest = self.manifest(name) or {"number": 0, "path": None}
+        manifest["meta"] = meta
+        write_text_atomic(self.spark, self._manifest_path(name), json.dumps(manifest))
