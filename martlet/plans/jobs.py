@@ -22,6 +22,7 @@ from martlet.plans.loads import LandingLoader
 from martlet.plans.refresh import MartRefresh
 from martlet.session import apply_mart_conf, new_work_dir
 from martlet.sources.landed import load_csv, load_json
+from martlet.sources.schemas import RAW_SCHEMAS
 from martlet.sources.tables import TableStore
 
 
@@ -37,28 +38,34 @@ def _lazy_mart(spark: SparkSession, folder: str) -> Mart:
 
 # Staging and the demonstration model -------------------------------------------------------------------------
 
+def _publish_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rebuild one staged table from its whole raw table and publish it, replacing any earlier version."""
+    mart = _mart(spark, folder)
+    return mart.store.write(f"stg_{name}", mart.staged(name))
+
+
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("orders")
+    return _publish_staged(spark, folder, "orders")
 
 
 def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("order_items")
+    return _publish_staged(spark, folder, "order_items")
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("customers")
+    return _publish_staged(spark, folder, "customers")
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("products")
+    return _publish_staged(spark, folder, "products")
 
 
 def stg_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("categories")
+    return _publish_staged(spark, folder, "categories")
 
 
 def stg_departments(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder).staged("departments")
+    return _publish_staged(spark, folder, "departments")
 
 
 def demo_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +268,13 @@ def stale_fact_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def _csv_load(target: str):
     def job(spark: SparkSession, folder: str, skip_header: bool = True) -> DataFrame:
         apply_mart_conf(spark)
-        return load_csv(RetailSources(spark, folder).landed_files, target, skip_header).rows
+        result = load_csv(RetailSources(spark, folder).landed_files, target, skip_header)
+        store = TableStore(spark, new_work_dir(spark, f"load-{target}"))
+        # Append to the raw table (its business columns and the delivery's landing time) and keep the report.
+        rows = store.write("loaded_rows", result.rows)
+        store.write(f"raw_{target}", rows.select(*RAW_SCHEMAS[target].names, "landed_at"))
+        store.write("deliveries", result.deliveries)
+        return rows
     job.__name__ = f"raw_load_{target}"
     job.__doc__ = f"Typed rows of every accepted CSV delivery for the raw {target} table."
     return job
