@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators.quality import relationship_orphans, row_counts, run_checks, failure_details
+from martlet.operators.quality import failure_details, relationship_orphans, row_counts, run_checks
 from martlet.operators.scd2 import current_rows
 from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
 from martlet.plans import incremental, reports
 from martlet.plans.checks import SOURCE_RELATIONSHIPS, declared_checks
+from martlet.plans.loads import LandingLoader
 from martlet.plans.mart import Mart
+from martlet.plans.refresh import MartRefresh
 from martlet.plans.sources import RAW_TABLES, RetailSources
 from martlet.plans.staging import STAGERS
-from martlet.plans.loads import LandingLoader
-from martlet.plans.refresh import MartRefresh
 from martlet.session import apply_mart_conf, new_work_dir
 from martlet.sources.landed import load_csv, load_json
 from martlet.sources.schemas import RAW_SCHEMAS
