@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import chat, exact_dedup, licenses, mixing, packing, quality_rules, url_filter, warc
+from martlet.llm import chat, exact_dedup, licenses, mixing, near_dedup, packing, quality_rules, url_filter, warc
 from martlet.sources.tables import read_source
 
 
@@ -53,3 +53,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     pieces = packing.token_pieces(read_source(spark, folder, "documents"), packing.tokenizer_path())
     return packing.pack_sequences(spark, pieces)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical texts that every document belongs to."""
+    return near_dedup.near_classes(spark, read_source(spark, folder, "documents"))
