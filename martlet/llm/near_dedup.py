@@ -5,8 +5,8 @@ first; then the prefix is shortened, but only where a node still holds texts of
 prefix that brings a pair at the threshold together with the target recall. Each comparison is exact, on full shingle sets.
 
 Every text of a node is compared with one leader, which settles large groups of copies in linear work. Where a node still
-holds several classes after the shortest prefix, its texts are joined exactly: two similar texts must share one of their
-rarest shingles, so texts that have only a common passage in common are never paired, and no similar pair is lost.
+holds several classes after the shortest prefix, the texts outside the leader's class are compared with all texts of other
+classes, so that no similar pair that the forest brings together is lost.
 
 Equal shingle sets form one text from the start. Documents without words link to nothing and are classes of their own.
 Rows that repeat an id are compared as rows, and class ids are the smallest doc_id of a class.
@@ -107,9 +107,10 @@ def _classed(nodes: DataFrame, classes: DataFrame | None) -> DataFrame:
 
 def _unsettled(nodes: DataFrame) -> DataFrame:
     """The rows of nodes that hold several classes, with the node's ``leader``."""
-    mixed = nodes.groupBy("node").agg(F.min(F.struct("class", "text_id", "sketch")).alias("leader"), F.max("class").alias("last"),
-                                      F.count(F.lit(1)).alias("n")).where("leader.class < last")
-    return attach_facts(nodes, mixed.drop("last"), ["node"], "n", F.col("text_id"), how="inner")
+    mixed = nodes.groupBy("node").agg(
+        F.max(F.struct("company", "text_id", "class", "sketch")).alias("leader"), F.min("class").alias("first"),
+        F.max("class").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
+    return attach_facts(nodes, mixed.drop("first", "last"), ["node"], "n", F.col("text_id"), how="inner")
 
 
 def _alike(one: str, two: str) -> Column:
@@ -121,24 +122,6 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def rare_pairs(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different classes, at least one text ``apart``, that share one of the rarest shingles of both.
-
-    Sets of similarity t that agree on an order of all shingles share one of the first (1 - t) * n + 1 of each.
-    """
-    shingles = texts.select("text_id").join(sets, "text_id").select("text_id", F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
-    ranked = attach_facts(shingles, counts, ["shingle"], "texts", F.col("text_id")).groupBy("text_id").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"))
-    enough = F.floor((1 - threshold) * F.size("ranked") + 1e-6).cast("int") + 1
-    rarest = texts.join(ranked, "text_id").select("text_id", "class", "sketch", "apart", F.explode(
-        F.slice("ranked", 1, enough)["shingle"]).alias("shingle"))
-    own = rarest.where("apart").select("shingle", *[F.col(c).alias(f"own_{c}") for c in ("text_id", "class", "sketch")])
-    once = ~F.col("apart") | (F.col("own_text_id") > F.col("text_id"))
-    return rarest.join(own, "shingle").where((F.col("class") != F.col("own_class")) & once & _alike("own_sketch", "sketch")).select(
-        *_ordered("text_id", "own_text_id"))
-
-
 def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id, class_size, n_links (similar texts found for its text) and kept.
@@ -152,7 +135,8 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
     paths = texts.select("text_id", F.posexplode("paths").alias("at", "node")).where(F.col("at") % 2 == 1).drop("at")
     shared = paths.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowded = staged(spark, attach_facts(paths, shared, ["node"], "n", F.col("text_id"), how="inner"), "crowded")
-    met = crowded.select("text_id").distinct()
+    # The text that meets most others is nearest to the original of a family of copies, and leads its nodes.
+    met = crowded.groupBy("text_id").agg(F.sum("n").alias("company"))
     members = staged(spark, texts.join(met, "text_id"), "members")
     sets = staged(spark, shingle_sets(members.select("text_id", "doc_id").join(plain, "doc_id").select("text_id", "text")), "sets")
 
@@ -160,12 +144,16 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
     for at in range(len(prefixes) + 1):
         every_pair = at == len(prefixes)
         place = min(at, len(prefixes) - 1)
-        nodes = members.select("text_id", "sketch", F.posexplode("paths").alias("at", "node")).where(F.col("at") % len(prefixes) == place)
+        nodes = members.select("text_id", "company", "sketch", F.posexplode("paths").alias("at", "node")).where(F.col("at") % len(prefixes) == place)
         open_nodes = _unsettled(_classed(nodes.drop("at"), classes))
         if every_pair:
-            texts_left = open_nodes.groupBy("text_id", "class").agg(
-                F.first("sketch").alias("sketch"), F.max(F.col("class") != F.col("leader.class")).alias("apart"))
-            pairs = rare_pairs(staged(spark, texts_left, "texts-left"), sets, threshold)
+            # Texts outside the leader's class meet all texts of other classes; within a class nothing is compared.
+            open_nodes = staged(spark, open_nodes, "open-nodes")
+            apart = open_nodes.where("class != leader.class").select(
+                "node", *[F.col(c).alias(f"own_{c}") for c in ("text_id", "class", "sketch")])
+            once = (F.col("class") == F.col("leader.class")) | (F.col("own_text_id") > F.col("text_id"))
+            new = (F.col("own_class") != F.col("class")) & once & _alike("own_sketch", "sketch")
+            pairs = open_nodes.join(apart, "node").where(new).select(*_ordered("text_id", "own_text_id"))
         else:
             pairs = open_nodes.where((F.col("class") != F.col("leader.class")) & _alike("sketch", "leader.sketch")).select(
                 *_ordered("text_id", "leader.text_id"))

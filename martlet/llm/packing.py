@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,12 @@ class _WordIds(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> _WordIds:
+    """One word table per Python worker, kept from task to task."""
+    return _WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's token ids plus ``end_id``, cut into pieces of at most ``size``: place, length and CRC-32.
@@ -60,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     end, step = np.array([end_id], "<u4").tobytes(), 4 * size
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(source.value)
+        words = _word_ids(source.value)
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import chat, exact_dedup, licenses, mixing, near_dedup, packing, quality_rules, url_filter, warc
+from martlet.llm import chat, exact_dedup, licenses, mixing, near_dedup, packing, quality_rules, repeats, url_filter, warc
 from martlet.sources.tables import read_source
 
 
@@ -58,3 +58,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-identical texts that every document belongs to."""
     return near_dedup.near_classes(spark, read_source(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur again anywhere."""
+    return repeats.remove_repeats(spark, read_source(spark, folder, "documents"))
