@@ -283,7 +283,9 @@ def _csv_load(target: str):
 def _json_load(target: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         apply_mart_conf(spark)
-        return load_json(RetailSources(spark, folder).landed_files, target).rows
+        result = load_json(RetailSources(spark, folder).landed_files, target)
+        TableStore(spark, new_work_dir(spark, f"load-{target}")).write("rejected_lines", result.rejected_lines)
+        return result.rows
     job.__name__ = f"json_load_{target}"
     job.__doc__ = f"Typed rows of every valid JSON line delivered for the {target} table."
     return job

@@ -64,7 +64,7 @@ def list_partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it into place."""
+    """Write a small text file by writing a sibling and renaming it over the old one, which stays until then."""
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -72,10 +72,11 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise IOError(f"could not publish {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(tmp, hpath, overwrite)
 
 
 class TableStore:
@@ -127,18 +128,23 @@ class TableStore:
         return sorted(manifest.get("parts", {})) if manifest else []
 
     def write_partitions(self, name: str, df: DataFrame, part: F.Column, replace: list[str] | None = None,
-                         meta: dict | None = None) -> DataFrame:
+                         meta: dict | None = None, observe: tuple | None = None) -> DataFrame:
         """Publish a version whose partitions in ``replace`` (every partition when None) hold ``df``.
 
         ``part`` computes each row's partition value.  Only the partitions in
         ``replace`` are written; the others keep the directories of the
         previous version.  A replaced partition for which ``df`` has no rows
-        is left out, so no stale rows survive.
+        is left out, so no stale rows survive.  ``observe`` is an Observation
+        and its metrics, taken of the rows as they are written.
         """
         previous = self.manifest(name)
         number = (previous["number"] + 1) if previous else 1
         path = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("_part", part).write.mode("error").partitionBy("_part").parquet(path)
+        # Small partitions are merged and large ones split by measured size, so a partition gets few files.
+        rows = df.withColumn("_part", part).hint("rebalance", "_part")
+        if observe:
+            rows = rows.observe(*observe)
+        rows.write.mode("error").partitionBy("_part").parquet(path)
         written = list_partition_dirs(self.spark, path, "_part")
         kept = {} if previous is None or replace is None else {
             k: v for k, v in previous["parts"].items() if k not in set(replace)}
