@@ -107,5 +107,7 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with all their columns, judged in the same pass."""
     row = F.struct(*docs.columns).alias("doc_id")
-    kept = judge(measure(docs.select(row, "text")), rules).where("kept")
-    return kept.select("doc_id.*")
+    judged = judge(measure(docs.select(row, "text")), rules)
+    # A filter on computed counts alone would be moved below them and split the text anew for every word.
+    numbered = judged.withColumn("number", F.monotonically_increasing_id())
+    return numbered.where("kept and number >= 0").select("doc_id.*")
