@@ -15,10 +15,11 @@ Plan outline (one Spark job when written):
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.dedup import latest_per_key
@@ -38,6 +39,15 @@ FACT_COLUMNS = [
 
 SURROGATE_KEYS = ("customer_key", "product_key", "category_key", "department_key")
 
+# Per dimension, in join order: the column of a line that leads to it, and the columns it adds.
+DIMENSION_COLUMNS = {
+    "customers": ("order_customer_id", ("customer_key", "customer_fname", "customer_lname", "customer_city",
+                                        "customer_state", "customer_zipcode")),
+    "products": ("order_item_product_id", ("product_key", "category_id", "product_name", "current_product_price")),
+    "categories": ("category_id", ("category_key", "department_id", "category_name")),
+    "departments": ("department_id", ("department_key", "department_name")),
+}
+
 
 @dataclass
 class Dimensions:
@@ -57,6 +67,32 @@ class JoinTuning:
     salt_buckets: int = 16
 
 
+def dimensions_for(columns: Iterable[str]) -> list[str]:
+    """The dimensions that these fact columns need, in join order; a department is found through product and category."""
+    needed, found = set(columns), []
+    for name, (link, added) in reversed(DIMENSION_COLUMNS.items()):
+        if needed.intersection(added):
+            found.insert(0, name)
+            needed.add(link)
+    return found
+
+
+def rows_behind(stg_orders: DataFrame, stg_items: DataFrame, order_filter: Column,
+                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """All rows of orders with any row that passes ``order_filter``, and all rows of items that ever belonged to them.
+
+    They hold the latest row of every line whose order passes, so only these rows need sorting. The filter reaches the
+    scan of the orders; the ids found are broadcast when their measured size allows it.
+    """
+    orders = stg_orders.where(order_filter).select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    items = stg_items.join(orders, F.col("order_item_order_id") == F.col("order_id"), "left_semi").select(
+        F.col("order_item_id").alias("_item")).distinct()
+    small = [size <= broadcast_limit for size in measured_bytes_many([orders, items])]
+    orders, items = (F.broadcast(ids) if fits else ids for ids, fits in zip((orders, items), small))
+    return (stg_orders.join(orders, "order_id", "left_semi"),
+            stg_items.join(items, F.col("order_item_id").eqNullSafe(F.col("_item")), "left_semi"))
+
+
 def order_lines(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
     """Latest item rows joined to latest order rows; unmatched items and orders give no line."""
     orders = latest_per_key(stg_orders, "order_id").withColumnRenamed("landed_at", "order_landed_at")
@@ -77,9 +113,12 @@ def sales_measures(lines: DataFrame) -> DataFrame:
 
 
 def resolve_dimensions(lines: DataFrame, dims: Dimensions, tuning: JoinTuning | None = None,
-                       hot_customers=None, hot_products=None, small: Dimensions | None = None) -> DataFrame:
+                       hot_customers=None, hot_products=None, small: Dimensions | None = None,
+                       columns: Iterable[str] = FACT_COLUMNS) -> DataFrame:
     """Attach the customer, product, category and department versions valid at each line's order date.
 
+    Only the dimensions that ``columns`` need are joined.
+
     ``small`` optionally gives the broadcast decision per dimension, when it was measured already.
     """
     tuning = tuning or JoinTuning()
@@ -96,15 +135,13 @@ def resolve_dimensions(lines: DataFrame, dims: Dimensions, tuning: JoinTuning |
         "department_key", F.col("department_id").alias("_d_id"), "department_name", "valid_from", "valid_to")
     small = small or broadcastable(dims, tuning)
     common = dict(salt_by="order_item_id", salt_buckets=tuning.salt_buckets)
-    out = point_in_time_join(lines, customers, "order_customer_id", "_c_id", "order_date",
-                             broadcast=small.customers, hot_keys=hot_customers, **common)
-    out = point_in_time_join(out, products, "order_item_product_id", "_p_id", "order_date",
-                             broadcast=small.products, hot_keys=hot_products, **common)
-    out = point_in_time_join(out, categories, "category_id", "_g_id", "order_date",
-                             broadcast=small.categories, **common)
-    out = point_in_time_join(out, departments, "department_id", "_d_id", "order_date",
-                             broadcast=small.departments, **common)
-    return out
+    versions = {"customers": (customers, "_c_id", hot_customers), "products": (products, "_p_id", hot_products),
+                "categories": (categories, "_g_id", None), "departments": (departments, "_d_id", None)}
+    for name in dimensions_for(columns):
+        dim, key, hot = versions[name]
+        lines = point_in_time_join(lines, dim, DIMENSION_COLUMNS[name][0], key, "order_date",
+                                   broadcast=getattr(small, name), hot_keys=hot, **common)
+    return lines
 
 
 def broadcastable(dims: Dimensions, tuning: JoinTuning) -> Dimensions:
@@ -118,32 +155,28 @@ def broadcastable(dims: Dimensions, tuning: JoinTuning) -> Dimensions:
 
 def build_fact(stg_orders: DataFrame, stg_items: DataFrame, dims: Dimensions,
                run_ts: str = DEFAULT_RUN_TS, tuning: JoinTuning | None = None,
-               order_filter=None, keep_landing: bool = False, small: Dimensions | None = None) -> DataFrame:
+               order_filter=None, keep_landing: bool = False, small: Dimensions | None = None,
+               columns: Iterable[str] = FACT_COLUMNS) -> DataFrame:
     """The sales fact: one row per order item whose latest row joins an order.
 
     ``order_filter`` optionally restricts the lines (for example to those after
-    an incremental mark) before the dimension joins, so the filter is applied
-    once per line and not after four joins.  ``keep_landing`` adds the landing
-    times of the order and item rows used.
+    an incremental mark) where the orders are read.  ``columns`` are the fact
+    columns wanted; dimensions that none of them needs are not joined.
+    ``keep_landing`` adds the landing times of the order and item rows used.
     """
     tuning = tuning or JoinTuning()
+    if order_filter is not None:
+        stg_orders, stg_items = rows_behind(stg_orders, stg_items, order_filter, tuning.broadcast_limit)
     lines = order_lines(stg_orders, stg_items)
     if order_filter is not None:
         lines = lines.where(order_filter)
     hot_customers = partial(frequent_keys, stg_orders, "order_customer_id", tuning.hot_share)
     hot_products = partial(frequent_keys, stg_items, "order_item_product_id", tuning.hot_share)
-    resolved = resolve_dimensions(lines, dims, tuning, hot_customers, hot_products, small)
+    resolved = resolve_dimensions(lines, dims, tuning, hot_customers, hot_products, small, columns)
     measured = sales_measures(resolved)
-    fact = measured.select(
-        F.col("order_item_id"), F.col("order_id"), F.col("order_date"),
-        F.col("order_date").cast("date").alias("order_date_key"), F.col("order_status"),
-        *SURROGATE_KEYS,
-        F.col("order_customer_id").alias("customer_id"), F.col("order_item_product_id").alias("product_id"),
-        F.col("category_id"), F.col("department_id"),
-        "customer_fname", "customer_lname", "customer_city", "customer_state", "customer_zipcode",
-        "product_name", "current_product_price", "category_name", "department_name",
-        "quantity", "unit_price", "gross_sales_amount", "net_sales_amount", "discount_amount",
-        F.lit(run_ts).cast("timestamp_ntz").alias("loaded_at"),
-        *(["order_landed_at", "item_landed_at"] if keep_landing else []),
-    )
-    return fact
+    computed = {
+        "order_date_key": F.col("order_date").cast("date"), "customer_id": F.col("order_customer_id"),
+        "product_id": F.col("order_item_product_id"), "loaded_at": F.lit(run_ts).cast("timestamp_ntz"),
+    }
+    landing = ["order_landed_at", "item_landed_at"] if keep_landing else []
+    return measured.select(*[computed.get(c, F.col(c)).alias(c) for c in [*columns, *landing]])

@@ -15,6 +15,7 @@ from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
 from martlet.plans import incremental, reports
 from martlet.plans.checks import SOURCE_RELATIONSHIPS, declared_checks
+from martlet.plans.fact import SURROGATE_KEYS
 from martlet.plans.loads import LandingLoader
 from martlet.plans.mart import Mart
 from martlet.plans.refresh import MartRefresh
@@ -139,7 +140,7 @@ def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return dimmod.dim_dates(_lazy_mart(spark, folder).fact())
+    return dimmod.dim_dates(_lazy_mart(spark, folder).fact_columns("order_date_key"))
 
 
 def customers_as_of(spark: SparkSession, folder: str, at: str = "2023-06-15 12:00:00") -> DataFrame:
@@ -171,37 +172,44 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("fact_sales", mart.fact_table())
 
 
-def _report(fn):
+# The fact columns that sales totals are computed from.
+TOTALS = ("order_id", "quantity", "gross_sales_amount", "discount_amount", "net_sales_amount")
+
+
+def _report(fn, *columns: str):
+    """A job that computes a report from these columns of the fact."""
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_lazy_mart(spark, folder).fact())
+        return fn(_lazy_mart(spark, folder).fact_columns(*columns))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-sales_by_customer = _report(reports.sales_by_customer)
-sales_by_city = _report(reports.sales_by_city)
-sales_by_state = _report(reports.sales_by_state)
-sales_by_product = _report(reports.sales_by_product)
-sales_by_category = _report(reports.sales_by_category)
-sales_by_department = _report(reports.sales_by_department)
-sales_by_department_month = _report(reports.sales_by_department_month)
-revenue_trend = _report(reports.revenue_trend)
-customer_segmentation = _report(reports.customer_segmentation)
-approx_customers_by_month = _report(reports.approx_customers_by_month)
-order_value_percentiles = _report(reports.order_value_percentiles)
-unresolved_fact_lines = _report(reports.unresolved_fact_lines)
+sales_by_customer = _report(reports.sales_by_customer, *TOTALS, "customer_id")
+sales_by_city = _report(reports.sales_by_city, *TOTALS, "customer_state", "customer_city")
+sales_by_state = _report(reports.sales_by_state, *TOTALS, "customer_state")
+sales_by_product = _report(reports.sales_by_product, *TOTALS, "product_id", "product_name")
+sales_by_category = _report(reports.sales_by_category, *TOTALS, "category_id", "category_name")
+sales_by_department = _report(reports.sales_by_department, *TOTALS, "department_id", "department_name")
+sales_by_department_month = _report(reports.sales_by_department_month, *TOTALS, "order_date_key", "department_id", "department_name")
+revenue_trend = _report(reports.revenue_trend, *TOTALS, "order_date_key")
+customer_segmentation = _report(reports.customer_segmentation, "customer_id", "customer_state", "order_date_key", "net_sales_amount")
+approx_customers_by_month = _report(reports.approx_customers_by_month, "customer_id", "order_date_key")
+order_value_percentiles = _report(reports.order_value_percentiles, "order_id", "order_date_key", "net_sales_amount")
+unresolved_fact_lines = _report(reports.unresolved_fact_lines, "order_item_id", "order_id", "customer_id", "product_id", "category_id", *SURROGATE_KEYS)
 
 
 def sales_by_department_current(spark: SparkSession, folder: str) -> DataFrame:
     mart = _lazy_mart(spark, folder)
-    return reports.sales_by_department_current(mart.fact(), mart.dimension("products"),
-                                               mart.dimension("categories"), mart.dimension("departments"))
+    return reports.sales_by_department_current(mart.fact_columns(*TOTALS, "order_item_id", "product_id"),
+                                               mart.dimension("products"), mart.dimension("categories"),
+                                               mart.dimension("departments"))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     mart = _lazy_mart(spark, folder)
-    return reports.fact_reconciliation(mart.staged("orders"), mart.staged("order_items"), mart.fact())
+    return reports.fact_reconciliation(mart.staged("orders"), mart.staged("order_items"),
+                                       mart.fact_columns(*SURROGATE_KEYS))
 
 
 # Data tests -------------------------------------------------------------------------------------------------
@@ -317,4 +325,4 @@ def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return MartRefresh(spark, folder, TableStore(spark, new_work_dir(spark, "refresh"))).run_all()
 
 
-customer_retention = _report(reports.customer_retention)
+customer_retention = _report(reports.customer_retention, "customer_id", "order_date_key")

@@ -9,12 +9,15 @@ its result, which Catalyst prunes and pipelines end to end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
 from martlet.operators.joins import measured_bytes_and_rows
-from martlet.plans.fact import DEFAULT_RUN_TS, FACT_COLUMNS, Dimensions, JoinTuning, broadcastable, build_fact
+from martlet.plans.fact import (DEFAULT_RUN_TS, FACT_COLUMNS, Dimensions, JoinTuning, broadcastable, build_fact,
+                                 dimensions_for)
 from martlet.plans.history import SPECS
 from martlet.plans.sources import RetailSources
 from martlet.plans.staging import STAGERS
@@ -75,8 +78,8 @@ class Mart:
     def dimensions(self) -> Dimensions:
         return Dimensions(*(self.dimension(e) for e in ENTITIES))
 
-    def broadcast_plan(self) -> Dimensions:
-        """Per dimension, whether it may be broadcast.
+    def broadcast_plan(self, entities: Sequence[str] = ENTITIES) -> Dimensions:
+        """Per dimension, whether it may be broadcast; only ``entities`` are measured.
 
         A stored dimension is measured directly.  A lazy one is bounded by its
         extracts: a history holds at most one version per extract row, with the
@@ -84,18 +87,24 @@ class Mart:
         extracts proves the bound without computing the history.  Only a bound
         above the limit makes the dimension itself be measured.
         """
-        if self.tuning.broadcast is not None:
-            return Dimensions(*([self.tuning.broadcast] * 4))
+        if self.tuning.broadcast is not None or not entities:
+            return Dimensions(*([bool(self.tuning.broadcast)] * 4))
         if self.materialize:
             return broadcastable(self.dimensions(), self.tuning)
-        projected = [self.extracts(e).select(SPECS[e].key, *SPECS[e].tracked) for e in ENTITIES]
+        projected = [self.extracts(e).select(SPECS[e].key, *SPECS[e].tracked) for e in entities]
         bounds = [size + rows * VERSION_OVERHEAD for size, rows in measured_bytes_and_rows(projected)]
-        decisions = [b <= self.tuning.broadcast_limit for b in bounds]
-        if not all(decisions):
+        fits = {e: b <= self.tuning.broadcast_limit for e, b in zip(entities, bounds)}
+        if not all(fits.values()):
             exact = broadcastable(self.dimensions(), self.tuning)
-            decisions = [d or x for d, x in zip(decisions, (exact.customers, exact.products, exact.categories,
-                                                               exact.departments))]
-        return Dimensions(*decisions)
+            fits = {e: fit or getattr(exact, e) for e, fit in fits.items()}
+        return Dimensions(*(fits.get(e, False) for e in ENTITIES))
+
+    def fact_columns(self, *columns: str) -> DataFrame:
+        """These columns of the fact; a lazy fact joins only the dimensions that they need."""
+        if self.materialize:
+            return self.fact().select(*columns)
+        return build_fact(self.staged("orders"), self.staged("order_items"), self.dimensions(), run_ts=self.run_ts,
+                          tuning=self.tuning, small=self.broadcast_plan(dimensions_for(columns)), columns=columns)
 
     def fact(self) -> DataFrame:
         """The fact, with the landing times of the order and item rows it used."""

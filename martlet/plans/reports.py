@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.aggregates import sales_by
@@ -116,13 +117,15 @@ def order_value_percentiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
                             F.col("q")[1].cast("decimal(38,2)").alias("p90_value"))
 
 
+def _unresolved() -> Column:
+    """Whether a fact line lacks the version of any dimension."""
+    return reduce(Column.__or__, [F.col(k).isNull() for k in SURROGATE_KEYS])
+
+
 def unresolved_fact_lines(fact: DataFrame) -> DataFrame:
     """Fact lines with a customer, product, category or department version missing at order time."""
     words = [F.when(F.col(k).isNull(), F.lit(k.split("_")[0])) for k in SURROGATE_KEYS]
-    any_missing = F.col(SURROGATE_KEYS[0]).isNull()
-    for k in SURROGATE_KEYS[1:]:
-        any_missing = any_missing | F.col(k).isNull()
-    return fact.where(any_missing).select(
+    return fact.where(_unresolved()).select(
         "order_item_id", "order_id", "customer_id", "product_id", "category_id",
         F.concat_ws(",", *words).alias("missing"))
 
@@ -143,8 +146,8 @@ def fact_reconciliation(stg_orders: DataFrame, stg_items: DataFrame, fact: DataF
         .agg(F.count(F.lit(1)).alias("v")).select(F.lit("items_without_order").alias("m"), "v"),
         order_ids.join(item_order_ids, "order_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("v")).select(F.lit("orders_without_items").alias("m"), "v"),
-        fact.agg(F.count(F.lit(1)).alias("v")).select(F.lit("fact_lines").alias("m"), "v"),
-        unresolved_fact_lines(fact).agg(F.count(F.lit(1)).alias("v")).select(F.lit("unresolved_lines").alias("m"), "v"),
+        fact.agg(F.count(F.lit(1)).alias("n"), F.count_if(_unresolved()).alias("u")).select(
+            F.explode(F.create_map(F.lit("fact_lines"), "n", F.lit("unresolved_lines"), "u")).alias("m", "v")),
     ]
     stacked = metrics[0]
     for m in metrics[1:]:

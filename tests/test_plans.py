@@ -1,6 +1,12 @@
-"""The fact's plan keeps every join an equi-join and stays inside the JVM."""
+"""The fact's plan keeps every join an equi-join, stays inside the JVM and does only what its reader needs."""
 
-from martlet.plans.fact import JoinTuning
+import datetime as dt
+
+import pytest
+
+from martlet.operators.incremental import after_mark
+from martlet.plans import jobs
+from martlet.plans.fact import JoinTuning, build_fact
 from martlet.plans.mart import Mart
 from martlet.plans.reports import sales_by_department
 
@@ -39,3 +45,17 @@ def test_shuffle_path_builds_the_same_fact(spark, data_dir):
         mart = Mart(spark, folder, materialize=False, tuning=JoinTuning(broadcast=broadcast, hot_share=0.01))
         facts.append(sorted(map(str, map(tuple, mart.fact_table().collect()))))
     assert facts[0] == facts[1] and len(facts[0]) > 0
+
+
+@pytest.mark.parametrize("report, joins", [("revenue_trend", 1), ("sales_by_customer", 1), ("sales_by_city", 2),
+                                           ("sales_by_product", 2), ("sales_by_department", 4)])
+def test_reports_join_only_what_they_need(spark, data_dir, report, joins):
+    plan = getattr(jobs, report)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == joins
+
+
+def test_incremental_filter_reaches_the_scan(spark, data_dir):
+    mart = Mart(spark, str(data_dir / "sf0.001"), materialize=False)
+    late = after_mark("order_date", dt.datetime(2024, 12, 1))
+    text = plan_text(build_fact(mart.staged("orders"), mart.staged("order_items"), mart.dimensions(), order_filter=late))
+    assert "GreaterThan(order_date,2024-12-01" in text
