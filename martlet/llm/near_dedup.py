@@ -6,7 +6,9 @@ prefix that brings a pair at the threshold together with the target recall. Each
 
 Every text of a node is compared with one leader, which settles large groups of copies in linear work. Where a node still
 holds several classes after the shortest prefix, the texts outside the leader's class are compared with all texts of other
-classes, so that no similar pair that the forest brings together is lost.
+classes, so that no similar pair that the forest brings together is lost. A family of near copies is often surrounded by
+texts that fall just short of the threshold; parity bits rule those out before a pair is formed. Every differing bit proves
+a shingle that only one of the two texts has, so no similar pair is ruled out.
 
 Equal shingle sets form one text from the start. Documents without words link to nothing and are classes of their own.
 Rows that repeat an id are compared as rows, and class ids are the smallest doc_id of a class.
@@ -30,6 +32,8 @@ THRESHOLD = 0.8
 TREES, DEPTH, RECALL = 24, 8, 0.9999
 # Bits by which the sketches of two texts may differ. At the threshold 19 of 192 bits do on average, 39 in one pair of 50,000.
 SKETCH_BITS = 38
+# Bits that tell which hash buckets hold an odd number of a text's shingles.
+PARITY_BITS = 1024
 
 
 def shortest_prefix(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -39,9 +43,10 @@ def shortest_prefix(threshold: float, trees: int = TREES, depth: int = DEPTH, re
 
 
 def forest_paths(docs: DataFrame, prefixes: list[int], trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """doc_id, text_id (a hash of the shingle set, null without words), the path hashes and the sketch of every document.
+    """doc_id, text_id (a hash of the shingle set, null without words), the path hashes and two sketches of every document.
 
-    ``paths`` has for each tree the hash of each prefix length; ``sketch`` has one bit of every MinHash value.
+    ``paths`` has for each tree the hash of each prefix length; ``sketch`` has one bit of every MinHash value. ``parity``
+    has the number of shingles and then their parity bits.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,13 +54,14 @@ def forest_paths(docs: DataFrame, prefixes: list[int], trees: int = TREES, depth
         factor = pick.integers(0, 1 << 63, trees * depth).astype(np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
         shift = pick.integers(0, 1 << 63, trees * depth).astype(np.uint64)[:, None]
         for batch in batches:
-            text_ids, paths, sketches = [], [], []
+            text_ids, paths, sketches, parities = [], [], [], []
             for body in batch.column(1):
                 found = shingler.shingles(body.as_py())
                 if not len(found):
                     text_ids.append(None)
                     paths.append(None)
                     sketches.append(None)
+                    parities.append(None)
                     continue
                 low = np.full(trees * depth, np.iinfo(np.uint64).max, np.uint64)
                 for i in range(0, len(found), 2048):
@@ -63,13 +69,15 @@ def forest_paths(docs: DataFrame, prefixes: list[int], trees: int = TREES, depth
                 rows = low.reshape(trees, depth)
                 text_ids.append(np.int64(xxhash.xxh64_intdigest(found.tobytes()) - (1 << 63)))
                 sketches.append(np.packbits((low >> np.uint64(20) & np.uint64(1)).astype(bool)).view(np.int64))
+                odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) % 2
+                parities.append(np.concatenate([[len(found)], np.packbits(odd.astype(bool)).view(np.int64)]))
                 paths.append([xxhash.xxh64_intdigest(rows[t, :k].tobytes(), t) - (1 << 63) for t in range(trees) for k in prefixes])
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text_ids, pa.int64()), pa.array(paths, longs), pa.array(sketches, longs)],
-                ["doc_id", "text_id", "paths", "sketch"])
+                [batch.column(0), pa.array(text_ids, pa.int64()), *[pa.array(c, longs) for c in (paths, sketches, parities)]],
+                ["doc_id", "text_id", "paths", "sketch", "parity"])
 
-    return docs.mapInArrow(sign, "doc_id bigint, text_id bigint, paths array<bigint>, sketch array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, text_id bigint, paths array<bigint>, sketch array<bigint>, parity array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -113,9 +121,20 @@ def _unsettled(nodes: DataFrame) -> DataFrame:
     return attach_facts(nodes, mixed.drop("first", "last"), ["node"], "n", F.col("text_id"), how="inner")
 
 
+def _differing(one: str, two: str, words: range) -> Column:
+    """How many bits differ between two arrays of longs, at the places ``words``."""
+    return sum(F.bit_count(F.get(one, i).bitwiseXOR(F.get(two, i))) for i in words)
+
+
 def _alike(one: str, two: str) -> Column:
     """Whether two sketches agree as often as those of texts at the threshold do."""
-    return sum(F.bit_count(F.get(one, i).bitwiseXOR(F.get(two, i))) for i in range(TREES * DEPTH // 64)) <= SKETCH_BITS
+    return _differing(one, two, range(TREES * DEPTH // 64)) <= SKETCH_BITS
+
+
+def _can_reach(one: str, two: str, threshold: float) -> Column:
+    """Whether the parity bits leave room for ``threshold``: sets of a and b shingles may differ in (a + b)(1 - t) / (1 + t)."""
+    most = (F.get(one, 0) + F.get(two, 0)) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return _differing(one, two, range(1, PARITY_BITS // 64 + 1)) <= most
 
 
 def _ordered(a: str, b: str) -> list[Column]:
@@ -131,7 +150,9 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
     prefixes = [DEPTH, shortest_prefix(threshold)]
     plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signed = staged(spark, forest_paths(plain, prefixes), "forest")
-    texts = signed.where("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"))
+    texts = signed.where("text_id is not null").groupBy("text_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"),
+        F.first("parity").alias("parity"))
     paths = texts.select("text_id", F.posexplode("paths").alias("at", "node")).where(F.col("at") % 2 == 1).drop("at")
     shared = paths.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowded = staged(spark, attach_facts(paths, shared, ["node"], "n", F.col("text_id"), how="inner"), "crowded")
@@ -148,11 +169,12 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
         open_nodes = _unsettled(_classed(nodes.drop("at"), classes))
         if every_pair:
             # Texts outside the leader's class meet all texts of other classes; within a class nothing is compared.
-            open_nodes = staged(spark, open_nodes, "open-nodes")
+            open_nodes = staged(spark, open_nodes.join(members.select("text_id", "parity"), "text_id"), "open-nodes")
             apart = open_nodes.where("class != leader.class").select(
-                "node", *[F.col(c).alias(f"own_{c}") for c in ("text_id", "class", "sketch")])
+                "node", *[F.col(c).alias(f"own_{c}") for c in ("text_id", "class", "sketch", "parity")])
             once = (F.col("class") == F.col("leader.class")) | (F.col("own_text_id") > F.col("text_id"))
-            new = (F.col("own_class") != F.col("class")) & once & _alike("own_sketch", "sketch")
+            new = (F.col("own_class") != F.col("class")) & once & _alike("own_sketch", "sketch") & _can_reach(
+                "own_parity", "parity", threshold)
             pairs = open_nodes.join(apart, "node").where(new).select(*_ordered("text_id", "own_text_id"))
         else:
             pairs = open_nodes.where((F.col("class") != F.col("leader.class")) & _alike("sketch", "leader.sketch")).select(
