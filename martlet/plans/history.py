@@ -7,7 +7,10 @@ either.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martlet.operators.scd2 import HistorySpec, merge_runs
 
@@ -50,3 +53,11 @@ def snap_departments(department_extracts: DataFrame, history: DataFrame | None =
 def customer_history_by_change_time(customer_extracts: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Customer history where a version opens whenever a row's ``updated_at`` advances."""
     return merge_runs(history, customer_extracts, CUSTOMER_TIMESTAMP_SPEC)
+
+
+def stacked(histories: dict[str, DataFrame]) -> DataFrame:
+    """The versions of all entities in one table; the tracked columns of other entities are NULL."""
+    parts = [df.withColumnRenamed(SPECS[e].key, "natural_key").withColumn("entity", F.lit(e)) for e, df in histories.items()]
+    tracked = [c for e in histories for c in SPECS[e].tracked]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("entity", "natural_key", *tracked, "valid_from", "valid_to", "scd_id", "scd_updated_at")

@@ -8,6 +8,7 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.operators.quality import failure_details, relationship_orphans, row_counts, run_checks
 from martlet.operators.scd2 import current_rows
@@ -32,6 +33,11 @@ def _mart(spark: SparkSession, folder: str, materialize: bool = True) -> Mart:
     return Mart(spark, folder, materialize=materialize)
 
 
+def _kept(spark: SparkSession, name: str, state: str | None) -> TableStore:
+    """The tables that a job keeps in the folder ``state``; without one, in a new folder."""
+    return TableStore(spark, state or new_work_dir(spark, name))
+
+
 def _lazy_mart(spark: SparkSession, folder: str) -> Mart:
     """A mart whose tables stay lazy, for reports computed in one plan from the sources."""
     return _mart(spark, folder, materialize=False)
@@ -97,6 +103,15 @@ def snap_departments(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder).history("departments")
 
 
+def history_as_of_run(spark: SparkSession, folder: str, run_at: str = "2023-01-01 02:00:00",
+                      state: str | None = None) -> DataFrame:
+    """The four histories after the extract runs up to ``run_at``, written as tables that later runs can extend."""
+    mart, store = _mart(spark, folder), _kept(spark, "histories", state)
+    due = F.col("extracted_at") <= F.lit(run_at).cast("timestamp_ntz")
+    return histmod.stacked({e: store.write(f"snap_{e}", histmod.replay_history(mart.extracts(e).where(due), e))
+                            for e in histmod.SPECS})
+
+
 def scd2_timestamp_merge(spark: SparkSession, folder: str) -> DataFrame:
     apply_mart_conf(spark)
     return histmod.customer_history_by_change_time(RetailSources(spark, folder).customer_extracts)
@@ -199,6 +214,22 @@ order_value_percentiles = _report(reports.order_value_percentiles, "order_id", "
 unresolved_fact_lines = _report(reports.unresolved_fact_lines, "order_item_id", "order_id", "customer_id", "product_id", "category_id", *SURROGATE_KEYS)
 
 
+customer_retention = _report(reports.customer_retention, "customer_id", "order_date_key")
+customer_retention_by_state = _report(reports.customer_retention_by_state, "customer_id", "customer_state", "order_date_key")
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders hold both products of every pair; the products of each order are written once and read thrice."""
+    held = reports.order_products(_lazy_mart(spark, folder).fact_columns("order_id", "product_id"))
+    return reports.products_bought_together(_kept(spark, "baskets", None).write("order_products", held))
+
+
+def price_change_effect(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    mart = _lazy_mart(spark, folder)
+    return reports.price_change_effect(reports.product_price_changes(mart.dimension("products")), mart.fact_columns(
+        "product_id", "order_date", "quantity", "net_sales_amount"), days)
+
+
 def sales_by_department_current(spark: SparkSession, folder: str) -> DataFrame:
     mart = _lazy_mart(spark, folder)
     return reports.sales_by_department_current(mart.fact_columns(*TOTALS, "order_item_id", "product_id"),
@@ -310,19 +341,37 @@ json_load_categories = _json_load("categories")
 json_load_departments = _json_load("departments")
 
 
-def load_new_files_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every landed delivery into its raw table once, reporting the status of each delivery."""
+def load_new_files_once(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Load every landed delivery into its raw table once, reporting the status of each delivery.
+
+    The raw tables and the log of loaded deliveries stay in the folder ``state`` for the next call.
+    """
     apply_mart_conf(spark)
-    store = TableStore(spark, new_work_dir(spark, "landing"))
+    store = _kept(spark, "landing", state)
     loader = LandingLoader(spark, store, RetailSources(spark, folder).landed_files)
     loader.run()
     return loader.report()
 
 
-def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the whole mart at every extract run and once after, reporting each refresh."""
+def mart_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Refresh the whole mart at every extract run and once after, reporting each refresh.
+
+    With a ``state`` folder, refreshes that an earlier call finished are not repeated.
+    """
     apply_mart_conf(spark)
-    return MartRefresh(spark, folder, TableStore(spark, new_work_dir(spark, "refresh"))).run_all()
+    return MartRefresh(spark, folder, _kept(spark, "refresh", state)).run_all()
+
+
+def mart_refresh_single(spark: SparkSession, folder: str, run_ts: str = "2025-01-01 02:00:00", state: str | None = None,
+                        first_ts: str = "2024-12-01 02:00:00") -> DataFrame:
+    """Refresh the mart kept in ``state`` once, reporting how the rows of each table changed.
+
+    Where there is no mart yet, it is first built as of ``first_ts``.
+    """
+    apply_mart_conf(spark)
+    store = _kept(spark, "refresh", state)
+    if not store.exists("refresh_log"):
+        MartRefresh(spark, folder, store).refresh(first_ts)
+    return MartRefresh(spark, folder, store).refresh_and_compare(run_ts)
 
 
-customer_retention = _report(reports.customer_retention, "customer_id", "order_date_key")

@@ -275,3 +275,49 @@ def customer_retention(fact: DataFrame) -> DataFrame:
                                             F.count("_again").cast("bigint").alias("retained"))
     return per_month.select("month", "customers", "retained",
                             (F.col("retained") / F.col("customers")).cast("decimal(9,4)").alias("retention_rate"))
+
+
+def customer_retention_by_state(fact: DataFrame) -> DataFrame:
+    """Per month and state at order time: buying customers and how many buy again the next month, in any state."""
+    active = fact.where(F.col("customer_id").isNotNull() & F.col("order_date_key").isNotNull()).select(
+        "customer_id", "customer_state", F.trunc("order_date_key", "month").alias("month")).distinct()
+    following = active.select("customer_id", F.add_months("month", -1).alias("month"), F.lit(1).alias("_again")).distinct()
+    per_state = active.join(following, ["customer_id", "month"], "left").groupBy("month", "customer_state").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_again").alias("retained"))
+    return per_state.withColumn("retention", F.col("retained") / F.col("customers"))
+
+
+def order_products(fact: DataFrame) -> DataFrame:
+    """Each product of each order once."""
+    return fact.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+
+
+def products_bought_together(held: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with their orders and lift; ``held`` is from ``order_products``."""
+    n_orders = held.select("order_id").distinct().count()
+    one, two = (held.select("order_id", F.col("product_id").alias(c)) for c in ("product_a", "product_b"))
+    pairs = one.join(two, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders"))
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")),
+                           f"product_{side}")
+    lift = F.col("orders") * F.lit(float(n_orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def price_change_effect(changes: DataFrame, fact: DataFrame, days: int = 30) -> DataFrame:
+    """Quantity and net sales of a product in the ``days`` before and after each change of its list price.
+
+    Lines are summed per product and order time first, so that a product sold very often is small before the join.
+    """
+    sold = fact.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull()).groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("quantity"), F.sum("net_sales_amount").alias("net"))
+    span = F.make_dt_interval(F.lit(days))
+    near = (F.col("order_date") >= F.col("changed_at") - span) & (F.col("order_date") < F.col("changed_at") + span)
+    joined = changes.alias("c").join(sold.alias("s"), (F.col("c.product_id") == F.col("s.product_id")) & near, "left")
+    before = F.col("order_date") < F.col("changed_at")
+    total = lambda column, when, kind: F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)).cast(kind)
+    return joined.groupBy("c.product_id", "changed_at", "old_price", "new_price").agg(
+        total("quantity", before, "bigint").alias("quantity_before"), total("quantity", ~before, "bigint").alias("quantity_after"),
+        total("net", before, "decimal(38,2)").alias("net_before"), total("net", ~before, "decimal(38,2)").alias("net_after"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +104,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.manifest(name) is not None
 
-    def read(self, name: str) -> DataFrame | None:
-        manifest = self.manifest(name)
+    def read(self, name: str, manifest: dict | None = None) -> DataFrame | None:
+        """The current version of ``name``, or the one that an earlier ``manifest`` names."""
+        manifest = manifest or self.manifest(name)
         if manifest is None:
             return None
         if "parts" in manifest:
@@ -128,14 +130,15 @@ class TableStore:
         return sorted(manifest.get("parts", {})) if manifest else []
 
     def write_partitions(self, name: str, df: DataFrame, part: F.Column, replace: list[str] | None = None,
-                         meta: dict | None = None, observe: tuple | None = None) -> DataFrame:
+                         meta: dict | Callable[[], dict] | None = None, observe: tuple | None = None) -> DataFrame:
         """Publish a version whose partitions in ``replace`` (every partition when None) hold ``df``.
 
         ``part`` computes each row's partition value.  Only the partitions in
         ``replace`` are written; the others keep the directories of the
         previous version.  A replaced partition for which ``df`` has no rows
         is left out, so no stale rows survive.  ``observe`` is an Observation
-        and its metrics, taken of the rows as they are written.
+        and its metrics, taken of the rows as they are written; ``meta`` may be
+        a function of what they hold, called before the version is published.
         """
         previous = self.manifest(name)
         number = (previous["number"] + 1) if previous else 1
@@ -148,7 +151,8 @@ class TableStore:
         written = list_partition_dirs(self.spark, path, "_part")
         kept = {} if previous is None or replace is None else {
             k: v for k, v in previous["parts"].items() if k not in set(replace)}
-        manifest = {"number": number, "parts": {**kept, **written}, "schema": df.schema.json(), "meta": meta or {}}
+        manifest = {"number": number, "parts": {**kept, **written}, "schema": df.schema.json(),
+                    "meta": (meta() if callable(meta) else meta) or {}}
         write_text_atomic(self.spark, self._manifest_path(name), json.dumps(manifest))
         return self.read_parts(name, None, manifest)
 
