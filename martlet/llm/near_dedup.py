@@ -10,6 +10,10 @@ classes, so that no similar pair that the forest brings together is lost. A fami
 texts that fall just short of the threshold; parity bits rule those out before a pair is formed. Every differing bit proves
 a shingle that only one of the two texts has, so no similar pair is ruled out.
 
+Classes need only some of their links, but every document is told how many texts are similar to its own. These are counted
+once the classes are known: each class is cut into blocks, and each pair of blocks is compared as a whole, with exact set
+sizes from matrix products. Only the counts leave a task.
+
 Equal shingle sets form one text from the start. Documents without words link to nothing and are classes of their own.
 Rows that repeat an id are compared as rows, and class ids are the smallest doc_id of a class.
 """
@@ -34,6 +38,8 @@ TREES, DEPTH, RECALL = 24, 8, 0.9999
 SKETCH_BITS = 38
 # Bits that tell which hash buckets hold an odd number of a text's shingles.
 PARITY_BITS = 1024
+# Texts and shingles that a block of a class holds on average when its links are counted, and columns of one product.
+BLOCK_TEXTS, BLOCK_SHINGLES, PRODUCT_COLUMNS = 1024, 2_000_000, 4096
 
 
 def shortest_prefix(threshold: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
@@ -43,7 +49,7 @@ def shortest_prefix(threshold: float, trees: int = TREES, depth: int = DEPTH, re
 
 
 def forest_paths(docs: DataFrame, prefixes: list[int], trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """doc_id, text_id (a hash of the shingle set, null without words), the path hashes and two sketches of every document.
+    """doc_id, row_key, text_id (a hash of the shingle set, null without words), the path hashes and two sketches of every document.
 
     ``paths`` has for each tree the hash of each prefix length; ``sketch`` has one bit of every MinHash value. ``parity``
     has the number of shingles and then their parity bits.
@@ -74,10 +80,10 @@ def forest_paths(docs: DataFrame, prefixes: list[int], trees: int = TREES, depth
                 paths.append([xxhash.xxh64_intdigest(rows[t, :k].tobytes(), t) - (1 << 63) for t in range(trees) for k in prefixes])
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text_ids, pa.int64()), *[pa.array(c, longs) for c in (paths, sketches, parities)]],
-                ["doc_id", "text_id", "paths", "sketch", "parity"])
+                [batch.column(0), batch.column(2), pa.array(text_ids, pa.int64()), *[pa.array(c, longs) for c in (paths, sketches, parities)]],
+                ["doc_id", "row_key", "text_id", "paths", "sketch", "parity"])
 
-    return docs.mapInArrow(sign, "doc_id bigint, text_id bigint, paths array<bigint>, sketch array<bigint>, parity array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, row_key bigint, text_id bigint, paths array<bigint>, sketch array<bigint>, parity array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -105,6 +111,55 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return common.where(F.col("n") >= threshold * (F.col("total") - F.col("n"))).select("a", "b")
 
 
+def similar_counts(shingles: np.ndarray, row: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """How many texts of the other side reach ``threshold`` with each text.
+
+    ``row`` tells which text each shingle belongs to; ``left`` and ``right`` mark the texts of either side. A text on both
+    sides is not counted as similar to itself.
+    """
+    sizes = np.bincount(row, minlength=len(left))
+    within, found = bool((left & right).any()), np.zeros(len(left), np.int64)
+    left, right = np.flatnonzero(left), np.flatnonzero(right)
+    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = times[column] > 1  # other shingles are common to no two texts
+    place = (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], row[shared][order]
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, PRODUCT_COLUMNS):
+        low, high = np.searchsorted(place, [start, start + PRODUCT_COLUMNS])
+        has = np.zeros((len(sizes), PRODUCT_COLUMNS), np.float32)
+        has[owner[low:high], place[low:high] - start] = 1
+        common += has[left] @ has[right].T
+    similar = common >= threshold * (sizes[left][:, None] + sizes[right] - common)
+    found[left] = similar.sum(axis=1) - within
+    if not within:
+        found[right] = similar.sum(axis=0)
+    return found
+
+
+def count_links(spark: SparkSession, sets: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """text_id and n_links, the number of similar texts, of every text in ``classes``."""
+
+    def count(table: pa.Table) -> pa.Table:
+        shingles = table["shingles"].combine_chunks()
+        row = np.repeat(np.arange(len(table)), shingles.value_lengths().to_numpy())
+        sides = [table["block"].to_numpy() == table[side][0].as_py() for side in ("first", "second")]
+        found = similar_counts(shingles.flatten().to_numpy(), row, *sides, threshold)
+        return pa.table({"text_id": table["text_id"], "n": pa.array(found)})
+
+    members = staged(spark, sets.join(classes.withColumnRenamed("id", "text_id"), "text_id"), "class-sets")
+    size = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("total"))
+    blocks = size.select("component", "n", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("total") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = attach_facts(members, blocks, ["component"], "n", F.col("text_id")).withColumn(
+        "block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
+    # Each text meets every block of its class once.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).select(
+        "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "text_id", "shingles")
+    counts = met.groupBy("component", "first", "second").applyInArrow(count, "text_id bigint, n bigint")
+    return counts.groupBy("text_id").agg(F.sum("n").alias("n_links"))
+
+
 def _classed(nodes: DataFrame, classes: DataFrame | None) -> DataFrame:
     """``nodes`` with the class of each text so far: its own until it has links."""
     if classes is None:
@@ -143,15 +198,16 @@ def _ordered(a: str, b: str) -> list[Column]:
 
 def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """One row per document: doc_id, class_id, class_size, n_links (similar texts found for its text) and kept.
+    """One row per document: doc_id, class_id, class_size, n_links (other texts similar to its own) and kept.
 
     ``kept`` marks the document whose id is the class id.
     """
     prefixes = [DEPTH, shortest_prefix(threshold)]
     plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    plain = plain.withColumn("row_key", F.coalesce("doc_id", F.xxhash64("text")))  # rows without an id have texts, too
     signed = staged(spark, forest_paths(plain, prefixes), "forest")
     texts = signed.where("text_id is not null").groupBy("text_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"),
+        F.min("row_key").alias("row_key"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"),
         F.first("parity").alias("parity"))
     paths = texts.select("text_id", F.posexplode("paths").alias("at", "node")).where(F.col("at") % 2 == 1).drop("at")
     shared = paths.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -159,7 +215,8 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
     # The text that meets most others is nearest to the original of a family of copies, and leads its nodes.
     met = crowded.groupBy("text_id").agg(F.sum("n").alias("company"))
     members = staged(spark, texts.join(met, "text_id"), "members")
-    sets = staged(spark, shingle_sets(members.select("text_id", "doc_id").join(plain, "doc_id").select("text_id", "text")), "sets")
+    chosen = members.select("text_id", "row_key").join(plain, "row_key").select("text_id", "text")
+    sets = staged(spark, shingle_sets(chosen).dropDuplicates(["text_id"]), "sets")
 
     links, tried, classes = None, None, None
     for at in range(len(prefixes) + 1):
@@ -186,7 +243,7 @@ def near_classes(spark: SparkSession, docs: DataFrame, threshold: float = THRESH
         links = found if links is None else links.unionByName(found)
         classes = connected_components(spark, links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
+    degree = count_links(spark, sets, classes, threshold)
     of_text = texts.select("text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left").join(degree, "text_id", "left")
     rows = signed.groupBy("text_id").agg(F.count(F.lit(1)).alias("n")).where("text_id is not null").join(of_text, "text_id")
     by_text = rows.select("text_id", "n", F.coalesce("component", "text_id").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -3,6 +3,7 @@
 import random
 
 from martlet.llm.components import connected_components
+from martlet.llm import near_dedup
 from martlet.llm.near_dedup import near_classes, shortest_prefix
 
 PICK = random.Random(4)
@@ -49,6 +50,22 @@ def test_classes_match_brute_force(spark):
     assert near_classes(spark, frame.limit(0)).count() == 0
 
 
+def test_links_match_brute_force(spark, monkeypatch):
+    """Every similar text counts, also inside a class, over several blocks, without an id and where rows repeat."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
+    texts = ["alone " + " ".join(WORDS[:50])]
+    for size in (3, 40):
+        base = [PICK.choice(WORDS) for _ in range(150)]
+        texts += [" ".join(edited(base, 1 + i % 4)) for i in range(size)]
+    rows = [(None if i % 5 == 2 else i, t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows + [rows[1], (1, texts[1].upper())], "doc_id long, text string")
+    sets = [shingles(t) for t in texts]
+    links = [sum(a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets]
+    want = [(str(d), n) for (d, _), n in zip(rows, links)] + [("1", links[1])] * 2
+    assert max(links) > 7
+    assert sorted((str(r["doc_id"]), r["n_links"]) for r in near_classes(spark, frame).collect()) == sorted(want)
+
+
 def test_prefix_meets_recall():
     k = shortest_prefix(0.8, trees=24, depth=8, recall=0.9999)
     assert 1 - (1 - 0.8 ** k) ** 24 >= 0.9999 > 1 - (1 - 0.8 ** (k + 1)) ** 24
