@@ -2,8 +2,8 @@
 
 Each source is cut into blocks of equal bytes. Block i of a source with weight w may start at slot floor(i / w) and must be
 placed before slot ceil((i + 1) / w); taking the open block with the earliest deadline for each slot keeps every source
-within one block of its share at all times. Weights are whole shares of a short period, so one period is scheduled once
-and repeats. When a source runs out, the others share its slots by their weights, and no document is left out.
+within one block of its share at all times. When a source runs out, the others share its slots by their weights, and no
+document is left out. The driver computes the schedule and broadcasts it; it takes eight bytes a block.
 
 A null source is a source of its own. A document longer than a block fills the slots of its later blocks as well. Inside
 a source a hash shuffles the documents; rows that repeat an id stand next to each other.
@@ -11,8 +11,11 @@ a source a hash shuffles the documents; rows that repeat an id stand next to eac
 
 from __future__ import annotations
 
+from array import array
 from fractions import Fraction
+from heapq import heappop, heappush
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -20,57 +23,48 @@ from pyspark.sql import Window
 from martlet.llm.common import staged
 
 BLOCK_BYTES = 64 * 1024
-# Slots after which the schedule repeats; weights are rounded to whole slots of it.
-PERIOD = 1000
+# Blocks whose slots stand in one row of the schedule.
+ROW_BLOCKS = 4096
 # Documents of one source that are ordered together on average.
 CHUNK_DOCS = 50_000
 
 
-def whole_shares(weights: dict, period: int) -> dict:
-    """Slots per period of each source: at least one each, summing to ``period`` by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: Fraction(w) / Fraction(total) * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    while (gap := period - sum(shares.values())) != 0:
-        for s in (by_need if gap > 0 else reversed(by_need)):
-            if gap and (gap > 0 or shares[s] > 1):
-                shares[s] += 1 if gap > 0 else -1
-                gap -= 1 if gap > 0 else -1
-    return shares
+def schedule(blocks: dict, weights: dict) -> dict[object, np.ndarray]:
+    """The slot of every block of each source: earliest deadline first among released blocks.
 
-
-def period_slots(shares: dict) -> dict[object, list[int]]:
-    """The slots of each source within one period: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    placed: dict[object, list[int]] = {s: [] for s in shares}
-    for slot in range(period):
-        released = [s for s, done in placed.items()
-                    if len(done) < shares[s] and len(done) * period // shares[s] <= slot]
-        deadline = lambda s: (-(-(len(placed[s]) + 1) * period // shares[s]), str(s))
-        placed[min(released, key=deadline)].append(slot)
-    return placed
-
-
-def phases(blocks: dict, weights: dict, period: int) -> list[tuple]:
-    """(source, first block, blocks a period, slots in a period, first slot, period) for each stretch between ends of sources."""
-    left, used, start, out = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        slots = period_slots(whole_shares({s: weights[s] for s in left}, max(period, len(left))))
-        length = sum(map(len, slots.values()))
-        slot_of = lambda s, i: i // len(slots[s]) * length + slots[s][i % len(slots[s])]
-        end = min(slot_of(s, n - 1) for s, n in left.items()) + 1
-        for s, own in slots.items():
-            out.append((s, used[s], own, start, length))
-            taken = end // length * len(own) + sum(x < end % length for x in own)
-            used[s] += taken
-            left[s] -= taken
-        start, left = start + end, {s: n for s, n in left.items() if n > 0}
-    return out
+    Release times and deadlines are exact, so that no rounding adds up however many blocks there are.
+    """
+    slots, start = {s: [np.empty(0, np.int64)] for s in blocks}, 0
+    left = {s: n for s, n in blocks.items() if n}
+    while len(left) > 1:
+        total = sum(Fraction(weights[s]) for s in left)
+        names = sorted(left, key=str)
+        gaps = [(total / Fraction(weights[s])).as_integer_ratio() for s in names]
+        own = [array("q") for _ in names]
+        waiting, ready, slot = [(0, k) for k in range(len(names))], [], start
+        while True:
+            while waiting and waiting[0][0] <= slot - start:
+                k = heappop(waiting)[1]
+                many, of = gaps[k]
+                heappush(ready, (-(-(len(own[k]) + 1) * many // of), k))
+            k = heappop(ready)[1]
+            own[k].append(slot)
+            slot += 1
+            if len(own[k]) == left[names[k]]:
+                break
+            many, of = gaps[k]
+            heappush(waiting, (len(own[k]) * many // of, k))
+        for s, found in zip(names, own):
+            slots[s].append(np.array(found, np.int64))
+            left[s] -= len(found)
+        start, left = slot, {s: n for s, n in left.items() if n}
+    for s, n in left.items():
+        slots[s].append(np.arange(start, start + n))
+    return {s: np.concatenate(found) for s, found in slots.items()}
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict | None = None, block_bytes: int = BLOCK_BYTES,
-                period: int = PERIOD, smoothing: float = 0.5, size: str = "octet_length(text)", order_by: str = "doc_id",
+                smoothing: float = 0.5, size: str = "octet_length(text)", order_by: str = "doc_id",
                 source: str = "source", chunk_docs: int = CHUNK_DOCS) -> DataFrame:
     """Every row of ``docs`` as struct ``row`` with its ``block``, ``slot`` and ``place``; (slot, place) is mixture order.
 
@@ -96,11 +90,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict | None = Non
     placed = placed.select("row", "source", (F.col("start") + F.col("before")).alias("place")).withColumn(
         "block", F.floor(F.col("place") / block_bytes))
 
-    plan = phases({s: -(-n // block_bytes) for s, n in total.items()}, goal, period)
-    schedule = spark.createDataFrame(plan, "_source string, first bigint, slots array<int>, start bigint, period bigint")
-    schedule = schedule.withColumn("until", F.lead("first", 1, 1 << 62).over(Window.partitionBy("_source").orderBy("start")))
-    turn, many = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("start") + F.floor(turn / many) * F.col("period") + F.get("slots", (turn % many).cast("int"))
-    return placed.join(F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_source"))
-                       & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("until"))).select(
-        "row", "block", slot.alias("slot"), "place")
+    slots = schedule({s: -(-n // block_bytes) for s, n in total.items()}, goal)
+    rows_of = [(s, i // ROW_BLOCKS, own[i:i + ROW_BLOCKS].tolist()) for s, own in slots.items() for i in range(0, len(own), ROW_BLOCKS)]
+    plan = spark.createDataFrame(rows_of, "_source string, _row bigint, slots array<bigint>")
+    return placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))
+                       & (F.floor(F.col("block") / ROW_BLOCKS) == F.col("_row"))).select(
+        "row", "block", F.get("slots", (F.col("block") % ROW_BLOCKS).cast("int")).alias("slot"), "place")
