@@ -4,6 +4,9 @@ Documents longer than a sequence are cut into full pieces and a rest. Pieces are
 by best-fit decreasing. A lower bound from dual-feasible functions certifies a partition whose sequence count cannot be
 beaten; the other partitions exchange their pieces and are packed again, and the better packing stays.
 
+Documents that come in an order worth keeping, such as a mixture of sources, are packed in consecutive stretches instead.
+These exchange nothing, and their sequences are numbered in the order of the documents.
+
 A null or empty text is one end token. Rows that repeat an id are packed as documents of their own.
 """
 
@@ -25,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 # Pieces a partition holds on average; a piece takes about 50 bytes.
 PARTITION_PIECES = 100_000
 EXCHANGES = 3
+# Positions in a stretch that is packed on its own; they count bytes of the mixture.
+STRETCH = 16 << 20
 # Distinct words whose ids a Python worker remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
 
@@ -55,31 +60,35 @@ def _word_ids(tokenizer_json: str) -> _WordIds:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = 0,
-                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 doc_id: str = "doc_id", text: str = "text", position: str | None = None) -> DataFrame:
     """Every document's token ids plus ``end_id``, cut into pieces of at most ``size``: place, length and CRC-32.
 
+    ``position`` names a column that every piece keeps as ``position``.
+
     The tokenizer must drop white space and never join over it, so that words can be encoded one by one. Its file is
     read where the job is started and travels with the plan.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
     end, step = np.array([end_id], "<u4").tobytes(), 4 * size
+    kept = ["position"] if position else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(source.value)
         for batch in batches:
             rows = []
-            for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, body, *at in zip(batch.column(0).to_pylist(), batch.column(1), *[c.to_pylist() for c in batch.columns[2:]]):
                 ids = b"".join(map(words.__getitem__, (body.as_py() or b"").split())) + end
-                rows += [(key, i // step, i // 4, len(ids[i:i + step]) // 4, zlib.crc32(ids[i:i + step]))
+                rows += [(key, i // step, i // 4, len(ids[i:i + step]) // 4, zlib.crc32(ids[i:i + step]), *at)
                          for i in range(0, len(ids), step)]
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", *kept]
+            columns = zip(*rows) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int32() if n == "piece" else pa.int64()) for c, n in zip(columns, names)], names)
 
-    plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return plain.mapInArrow(cut, _PIECE)
+    plain = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("binary").alias("text"),
+                        *[F.col(position).cast("bigint").alias(c) for c in kept])
+    return plain.mapInArrow(cut, ", ".join([_PIECE, *[f"{c} bigint" for c in kept]]))
 
 
 def lower_bound(lengths: np.ndarray, size: int) -> int:
@@ -163,6 +172,28 @@ def pack_sequences(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_
         (F.col("part") * (1 << 20) + F.col("local")).alias("sequence_id"), "offset")
 
 
+def pack_in_order(pieces: DataFrame, size: int = SEQUENCE_TOKENS, stretch: int = STRETCH) -> DataFrame:
+    """As ``pack_sequences``, but pieces only share a sequence if their ``position`` lies in the same ``stretch``.
+
+    Sequences are numbered by the position of their first piece, so that any run of them holds what the same part of the
+    documents holds. Pieces of one document have one position.
+    """
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("position", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        local, offset = best_fit(table["length"].to_numpy(), size)
+        first = np.flatnonzero(offset == 0)
+        number = np.empty(len(first), np.int64)
+        number[local[first]] = np.arange(len(first))
+        part = table["part"][0].as_py() << 32
+        return table.drop_columns(["part", "position"]).append_column("sequence_id", pa.array(part + number[local])).append_column(
+            "offset", pa.array(offset))
+
+    dealt = pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "position",
+                          F.floor(F.col("position") / stretch).alias("part"))
+    return dealt.groupBy("part").applyInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
+
+
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
