@@ -82,7 +82,7 @@ def dedup_batch(spark: SparkSession, snapshot: DataFrame, batch: DataFrame, doc_
     old_rows = staged(spark, text_digests(snapshot, doc_id, text), "snapshot-digests")
     new_rows = staged(spark, text_digests(batch, doc_id, text), "batch-digests")
     old, new = group_batch(old_rows), group_batch(new_rows)
-    buckets = max(1, old_rows.count() // bucket_digests)
+    buckets = max(1, max(old_rows.count(), new_rows.count()) // bucket_digests)  # a bucket holds digests of both sides
     screened = staged(spark, screen(new, snapshot_filters(old, buckets), buckets), "screened")
 
     same = ["digest", "n_bytes"]

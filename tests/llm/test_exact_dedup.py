@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 
-from martlet.llm import fuse_filter
+from martlet.llm import exact_dedup, fuse_filter
 from martlet.llm.exact_dedup import dedup_batch
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -32,3 +32,12 @@ def test_groups_across_snapshot_and_batch(spark):
             digest = hashlib.sha256(plain[r["doc_id"]].encode()).hexdigest()
             assert (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) == (
                 max(same), len(same), r["doc_id"] == max(same), digest)
+
+
+def test_large_batch_on_empty_snapshot_is_spread(spark, monkeypatch):
+    used, screen = [], exact_dedup.screen
+    monkeypatch.setattr(exact_dedup, "screen", lambda new, filters, buckets: used.append(buckets) or screen(new, filters, buckets))
+    batch = spark.createDataFrame([(i, f"text {i // 2}") for i in range(100)], "doc_id long, text string")
+    out = dedup_batch(spark, batch.limit(0), batch, bucket_digests=10).collect()
+    assert used == [10]
+    assert sorted(r["doc_id"] for r in out if r["kept"]) == list(range(1, 100, 2))
