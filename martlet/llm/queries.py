@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import chat, exact_dedup, licenses, mixing, near_dedup, packing, quality_rules, repeats, url_filter, warc
+from martlet.llm import chat, collocations, exact_dedup, licenses, mixing, near_dedup, packing, quality_rules, repeats, url_filter, warc
 from martlet.sources.tables import read_source
 
 
@@ -63,3 +63,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur again anywhere."""
     return repeats.remove_repeats(spark, read_source(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(spark, read_source(spark, folder, "documents"))
