@@ -31,6 +31,10 @@ from martlet.llm.shingles import Shingler
 LONGEST = 4
 # Bytes of text that a task counts at a time.
 CHUNK_BYTES = 8_000_000
+# N-grams that a task collects before it hands them on.
+TASK_PHRASES = 2_000_000
+# The screens count 40 bits of each hash: n-grams that share them can only be let through together.
+COUNTED_BITS = 40
 SCREEN_BITS = 26
 SLICES_PER_PARTITION = 4
 
@@ -93,11 +97,11 @@ def _screen(docs: DataFrame, screens: list[np.ndarray], least: int) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, words in _chunks(batches):
             hashes, passes = _windows(lang, words, screens, longest)[-1]
-            distinct, n = np.unique(hashes[passes], return_counts=True)
+            distinct, n = np.unique(hashes[passes] >> np.uint64(64 - COUNTED_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["h", "n"])
 
     frequent = docs.mapInArrow(count, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bits = frequent.select(F.shiftrightunsigned("h", 64 - SCREEN_BITS).alias("bit"))
+    bits = frequent.select(F.shiftright("h", COUNTED_BITS - SCREEN_BITS).alias("bit"))
     rows = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
     screen = np.zeros(1 << (SCREEN_BITS - 6), np.uint64)
@@ -111,29 +115,40 @@ def _slices(docs: DataFrame, screens: list[np.ndarray], slices: int) -> DataFram
     The empty phrase carries the number of all words.
     """
 
+    def weighted(text: list[bytes], found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Table]:
+        for k, (hashes, passes) in enumerate(found, 1):
+            ends = passes.copy()
+            if 1 < k < LONGEST:
+                ends[:-1] &= ~found[k][1]
+            at = np.flatnonzero(ends)
+            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            at = at[first]
+            home = found[min(k, 2) - 1][0][at] % np.uint64(slices)
+            phrases = pa.array([b" ".join(text[i:i + k]) for i in at.tolist()], pa.binary())
+            yield pa.table({"slice": home.astype(np.int32), "phrase": phrases, "weight": n})
+
+    def united(lang: str, parts: list[pa.Table]) -> pa.RecordBatch:
+        """All parts as one row per slice, with its n-grams in order."""
+        whole = pa.concat_tables(parts).group_by(["slice", "phrase"]).aggregate([("weight", "sum")])
+        whole = whole.sort_by([("slice", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        own, starts = np.unique(whole["slice"].to_numpy(), return_index=True)
+        bounds = pa.array(np.append(starts, whole.num_rows).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(bounds, whole[c].combine_chunks()) for c in ("phrase", "weight_sum")]
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), pa.array(own), *lists],
+                                          ["lang", "slice", "phrases", "weights"])
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[str, list[pa.Table]] = {}
+        size = 0
         for lang, text, words in _chunks(batches):
-            found = _windows(lang, words, screens, LONGEST)
-            phrases, weights, homes = [b""], [np.array([np.count_nonzero(words)])], [np.zeros(1, np.int64)]
-            for k, (hashes, passes) in enumerate(found, 1):
-                ends = passes.copy()
-                if 1 < k < LONGEST:
-                    ends[:-1] &= ~found[k][1]
-                at = np.flatnonzero(ends)
-                _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                at = at[first]
-                phrases += [b" ".join(text[i:i + k]) for i in at.tolist()]
-                weights.append(n)
-                homes.append((found[min(k, 2) - 1][0][at] % np.uint64(slices)).astype(np.int64))
-            home = np.concatenate(homes)
-            order = np.argsort(home, kind="stable")
-            own, starts = np.unique(home[order], return_index=True)
-            ends_at = pa.array(np.append(starts, len(order)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(own)), pa.array(own.astype(np.int32)),
-                 pa.ListArray.from_arrays(ends_at, pa.array(phrases, pa.binary()).take(pa.array(order))),
-                 pa.ListArray.from_arrays(ends_at, pa.array(np.concatenate(weights)[order]))],
-                ["lang", "slice", "phrases", "weights"])
+            total = pa.table({"slice": np.zeros(1, np.int32), "phrase": [b""], "weight": [np.count_nonzero(words)]})
+            new = [total, *weighted(text, _windows(lang, words, screens, LONGEST))]
+            parts.setdefault(lang, []).extend(new)
+            size += sum(p.num_rows for p in new)
+            if size >= TASK_PHRASES:
+                yield from (united(*part) for part in parts.items())
+                parts, size = {}, 0
+        yield from (united(*part) for part in parts.items())
 
     return docs.mapInArrow(weigh, "lang string, slice int, phrases array<binary>, weights array<bigint>")
 
