@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.expr import any_differs, floor_timestamp
 from martlet.functions.keys import scd_id
+from martlet.operators.dedup import latest_per_key
 
 BOOKKEEPING = ("valid_from", "valid_to", "scd_id", "scd_updated_at")
 
@@ -136,6 +137,28 @@ def _merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec) -> D
     return result
 
 
+def merge_observations(history: DataFrame | None, seen: DataFrame | None, new: DataFrame, spec: HistorySpec,
+                       precedence: tuple[str, ...]) -> DataFrame:
+    """Apply the runs in ``new`` to ``history``, whenever they took place.
+
+    ``seen`` are the source rows that ``history`` was made of. A key whose new rows all lie after those seen is extended.
+    A late or corrected row can split a version in two, move its start or join two into one, and what was seen
+    unchanged in between decides how, so the history of its key is made anew from all its rows. Where several rows share
+    key and run, the one with the largest ``precedence`` columns counts. Any order of arrival gives the same history.
+    """
+    key, run = spec.key, spec.run_col
+    known = F.col(key).isNotNull() & F.col(run).isNotNull()
+    counted = lambda rows: latest_per_key(rows.where(known), [key, run], precedence[0], precedence[1:])
+    if history is None or seen is None:
+        return merge_runs(None, counted(new), spec)
+    first_new = new.where(known).groupBy(key).agg(F.min(run).alias("_first"))
+    last_seen = seen.join(first_new, key, "left_semi").groupBy(key).agg(F.max(run).alias("_last"))
+    late = first_new.join(last_seen, key).where(F.col("_first") <= F.col("_last")).select(key)
+    again = merge_runs(None, counted(seen.unionByName(new).join(late, key, "left_semi")), spec)
+    forward = merge_runs(history.join(late, key, "left_anti"), counted(new.join(late, key, "left_anti")), spec)
+    return forward.unionByName(again)
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """The open version of every key."""
     return history.where(F.col("valid_to").isNull())

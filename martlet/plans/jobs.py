@@ -15,6 +15,7 @@ from martlet.operators.scd2 import current_rows
 from martlet.plans import dimensions as dimmod
 from martlet.plans import history as histmod
 from martlet.plans import incremental, reports
+from martlet.plans.changes import CHANGE_SCHEMAS, CHANGED, ChangeHistories, FileMart
 from martlet.plans.checks import SOURCE_RELATIONSHIPS, declared_checks
 from martlet.plans.fact import SURROGATE_KEYS
 from martlet.plans.loads import LandingLoader
@@ -23,7 +24,7 @@ from martlet.plans.refresh import MartRefresh
 from martlet.plans.sources import RAW_TABLES, RetailSources
 from martlet.plans.staging import STAGERS
 from martlet.session import apply_mart_conf, new_work_dir
-from martlet.sources.landed import load_csv, load_json
+from martlet.sources.landed import load_csv, load_json, refused_lines
 from martlet.sources.schemas import RAW_SCHEMAS
 from martlet.sources.tables import TableStore
 
@@ -353,6 +354,32 @@ def load_new_files_once(spark: SparkSession, folder: str, state: str | None = No
     return loader.report()
 
 
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line that loading refuses, with the columns at fault; also kept as a quarantine table."""
+    apply_mart_conf(spark)
+    sources = RetailSources(spark, folder)
+    refused = refused_lines(sources.landed_files, "landed_files", RAW_SCHEMAS).unionByName(
+        refused_lines(sources.table("change_files"), "change_files", CHANGE_SCHEMAS))
+    return TableStore(spark, new_work_dir(spark, "quarantine")).write("refused_lines", refused)
+
+
+def history_from_change_files(spark: SparkSession, folder: str, state: str | None = None, until_landed_at=None) -> DataFrame:
+    """Customer and product histories of the extract tables and all change files, late ones included.
+
+    The histories stay in the folder ``state``; a later call adds the files that have landed since.
+    """
+    apply_mart_conf(spark)
+    changes = ChangeHistories(spark, RetailSources(spark, folder), _kept(spark, "changes", state))
+    changes.update(until_landed_at)
+    return histmod.stacked({entity: changes.history(entity) for entity in CHANGED})
+
+
+def mart_from_files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The sales fact of all raw tables and landed files; the whole mart is published in the folder ``state``."""
+    apply_mart_conf(spark)
+    return FileMart(spark, folder, _kept(spark, "file-mart", state)).build()
+
+
 def mart_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Refresh the whole mart at every extract run and once after, reporting each refresh.
 

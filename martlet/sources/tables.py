@@ -111,6 +111,8 @@ class TableStore:
             return None
         if "parts" in manifest:
             return self.read_parts(name, None, manifest)
+        if "files" in manifest:
+            return self.read_files(manifest["files"])
         return self._reader(manifest["path"])
 
     def read_parts(self, name: str, values: list[str] | None, manifest: dict | None = None) -> DataFrame:
@@ -174,6 +176,27 @@ class TableStore:
                           json.dumps({"number": number, "path": path, "meta": meta or {}}))
         return self._reader(path)
 
+    def read_files(self, files: list[str]) -> DataFrame | None:
+        """The rows that the appends ``files`` of a table brought; None without any."""
+        key = "|".join(files)
+        if files and key not in self._readers:
+            self._readers[key] = self.spark.read.parquet(*files)
+        return self._readers.get(key)
+
+    def files(self, name: str) -> list[str]:
+        """One path per append to ``name``, oldest first."""
+        return list((self.manifest(name) or {}).get("files", []))
+
+    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> DataFrame:
+        """Publish a version of ``name`` that has the rows of ``df`` too; the earlier files stay as they are."""
+        previous = self.manifest(name) or {"number": 0, "files": []}
+        number = previous["number"] + 1
+        path = f"{self.root}/{name}/a{number:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("error").parquet(path)
+        manifest = {"number": number, "files": [*previous["files"], path], "meta": meta or {}}
+        write_text_atomic(self.spark, self._manifest_path(name), json.dumps(manifest))
+        return self.read_files(manifest["files"])
+
     def set_meta(self, name: str, meta: dict) -> None:
         """Replace the metadata of the current version without writing data."""
         manifest = self.manifest(name)
