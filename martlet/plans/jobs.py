@@ -283,6 +283,11 @@ def fact_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_fact(spark, _mart(spark, folder))
 
 
+def fact_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The same fact with the month of each line and the run that last wrote that month."""
+    return incremental.replay(_mart(spark, folder)).with_write_times()
+
+
 def fact_sales_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after every scheduled run, each reprocessing the seven days before the mark."""
     return incremental.incremental_fact(spark, _mart(spark, folder), lookback_days=7)
