@@ -118,6 +118,8 @@ def maximal_repeats(parts: list[bytes], size: int) -> Iterator[tuple[int, list[i
     The intervals form a tree: each start is listed with the longest repeat that begins there, and the shorter repeats
     around it hold it too.
     """
+    if not parts:
+        return
     starts, common, _ = suffix_array(parts, size)
     if not len(starts):
         return
@@ -146,12 +148,31 @@ def maximal_repeats(parts: list[bytes], size: int) -> Iterator[tuple[int, list[i
         previous = follow
 
 
+def parts_with_recurring(parts: list[bytes], size: int) -> list[int]:
+    """Numbers of the parts with a stretch of ``size`` bytes that also starts elsewhere, by hash: no such part is missed."""
+    data = np.frombuffer(b"".join(p + b"\0" for p in parts), np.uint8)
+    if len(data) <= size:
+        return []
+    part = np.repeat(np.arange(len(parts)), [len(p) + 1 for p in parts])
+    stretches, span = _BYTE_HASH[data], 1
+    while 2 * span <= size:
+        stretches, span = _mix(stretches[:-span] * _ODD + stretches[span:]), 2 * span
+    if span < size:
+        stretches = _mix(stretches[:span - size] * _ODD + stretches[size - span:])
+    whole = np.flatnonzero(part[:-size] == part[size:])  # the others reach over the end of their part
+    order = whole[np.argsort(stretches[whole])]
+    same = np.flatnonzero(stretches[order[1:]] == stretches[order[:-1]])
+    return np.unique(part[np.concatenate([order[same], order[same + 1]])]).tolist()
+
+
 def repeats_in_blocks(differing: DataFrame, size: int) -> DataFrame:
     """Maximal repeats among the regions of each ``block``: a hash of the repeat and each place, relative to its region."""
     names = ("repeat", "anchor", "region", "shift", "span")
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
 
     def scan(table: pa.Table) -> pa.Table:
+        # Most regions share nothing but their anchor; only the others are worth sorting.
+        table = table.take(pa.array(parts_with_recurring(table["bytes"].to_pylist(), size), pa.int64()))
         anchors, hashes, parts = (table[c].to_pylist() for c in ("anchor", "region", "bytes"))
         offsets, out = np.cumsum([0] + [len(p) + 1 for p in parts]), []
         for length, starts in maximal_repeats(parts, size):
@@ -181,6 +202,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, size: int = MIN_BYTES,
 
     ``texts`` has the columns doc_id, text_hash and text, a row per document.
     """
+    # Joins on the id must also find texts without one.
+    texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("bigint")))
     found = staged(spark, text_regions(texts.select("text_hash", "text")), "regions")
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("region").alias("low"), F.max("region").alias("high"))
     shared = staged(spark, attach_facts(found, anchors.where("n > 1"), ["anchor"], "n", F.col("text_hash"), how="inner"), "shared")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from martlet.llm.repeats import maximal_repeats, merge_spans, regions, remove_repeats
+from martlet.llm.repeats import maximal_repeats, merge_spans, parts_with_recurring, regions, remove_repeats
 
 PICK = random.Random(8)
 
@@ -48,6 +48,14 @@ def test_empty_table(spark):
     assert remove_repeats(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_without_an_id(spark):
+    shared = words(70)
+    texts = [f"{words(20)} {shared} {words(20)}" for _ in range(3)]
+    frame = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2])], "doc_id long, text string")
+    got = sorted(tuple(r)[1:] for r in remove_repeats(spark, frame).collect())
+    assert got == sorted(brute(texts, 200))
+
+
 def test_regions_hold_every_stretch_once(monkeypatch):
     monkeypatch.setattr("martlet.llm.repeats.CHUNK_BYTES", 700)
     text = words(400).encode()
@@ -58,3 +66,11 @@ def test_regions_hold_every_stretch_once(monkeypatch):
 def test_maximal_repeats_of_short_parts():
     found = {length: sorted(starts) for length, starts in maximal_repeats([b"xabcdey", b"zabcdew", b"qabcr"], 3)}
     assert found == {5: [1, 9], 3: [17]}
+
+
+@pytest.mark.parametrize("size", [3, 4, 6, 200])
+def test_parts_with_recurring_stretches(size):
+    parts = [bytes(PICK.choice(b"ab\0") for _ in range(PICK.randrange(12))) for _ in range(6)] + [b"", b"c" * 201, b"d" * 200]
+    counts = Counter(p[i:i + size] for p in parts for i in range(len(p) - size + 1))
+    assert parts_with_recurring(parts, size) == [
+        k for k, p in enumerate(parts) if any(counts[p[i:i + size]] > 1 for i in range(len(p) - size + 1))]
