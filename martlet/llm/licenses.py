@@ -8,15 +8,16 @@ threshold is calibrated on passages and licences held out from training: no more
 A prediction only counts when the window also holds most of the word pairs that set a notice or name of the predicted
 family apart from all other families.
 
-The result has a row per paragraph and family, so licences named in different windows have a row each. Only paragraphs that mention a
-licence, a permission or the like are read. Null and empty texts have no paragraphs. Paragraphs are numbered from 0. A
+The result has a row per paragraph and family, so licences named in different windows have a row each. Every paragraph is
+searched for that wording; the model only reads those that have enough of it for a prediction to count. Null and empty texts have no paragraphs. Paragraphs are numbered from 0. A
 row that repeats another's id and text adds nothing. Licences without a family come out as no notice.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -78,7 +79,7 @@ OTHER_TEXT = (
     "You need a license to use this kind of software at home.",
 )
 UNKNOWN = "unknown"
-# A paragraph is read if it has one of these; every notice and every grant of a named licence has one.
+# Passages with one of these are no examples of other text; every notice and every grant of a named licence has one.
 CUES = ("licens", "licenc", "permission", "permitted", "redistribut", "copyright", "commons", "cc by", "cc\nby", "cc-by", "cc0", "gpl")
 # Few enough that the corpus fills them all: Spark stores coefficients with gaps sparsely and then predicts far more slowly.
 FEATURES = 1 << 14
@@ -120,8 +121,9 @@ def _features(windows: DataFrame) -> DataFrame:
 
 
 def _pairs(notice: str) -> set[str]:
+    """The word pairs of a notice or name; a name of one word is its own pair."""
     words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
-    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return {f"{a} {b}" for a, b in zip(words, words[1:])} or set(words)
 
 
 def distinctive_pairs() -> dict[str, list[list[str]]]:
@@ -132,6 +134,19 @@ def distinctive_pairs() -> dict[str, list[list[str]]]:
     return {family: [sorted(p - others[family]) for p in all_pairs if p - others[family]] for family, all_pairs in known.items()}
 
 
+def _may_count(text: Column) -> Column:
+    """Whether ``text`` can hold ``MIN_SHARED_PAIRS`` of any wording; false only if no window of it can.
+
+    A wording of n pairs may lack some of them, but not all of any larger set, so the longest such pairs are looked for.
+    """
+    needed = set()
+    for pairs in chain.from_iterable(distinctive_pairs().values()):
+        may_lack = len(pairs) - ceil(MIN_SHARED_PAIRS * len(pairs))
+        needed.update(sorted(pairs, key=len, reverse=True)[:may_lack + 1])
+    wanted = "|".join(pair.replace(" ", "[^\\p{L}\\p{N}]+") for pair in sorted(needed))
+    return F.rlike(F.lower(text), F.lit(f"(?<![\\p{{L}}\\p{{N}}])(?:{wanted})(?![\\p{{L}}\\p{{N}}])"))
+
+
 def _passages(docs: DataFrame, text: str, count: int) -> DataFrame:
     """The ``words`` of windows from up to ``count`` documents, the same ones on every run, without any cue."""
     body = F.col(text)
@@ -193,7 +208,7 @@ class LicenseScanner:
             i < len(self.families), F.struct(p.alias("probability"), i.alias("number")))))
         # Exploding one element keeps Spark from running the model again wherever a later filter or column needs its result.
         scored = self.model.transform(_features(windows)).select(*windows.columns, F.explode(F.array(F.struct(
-            F.col("pairs"), surest.alias("surest")))).alias("scored"))
+            F.concat("words", "pairs").alias("pairs"), surest.alias("surest")))).alias("scored"))
         named = scored.select(*windows.columns, "scored.pairs", "scored.surest.probability", F.get(
             F.array(*map(F.lit, self.families)), F.col("scored.surest.number")).alias("family"))
         wording = distinctive_pairs()
@@ -205,8 +220,8 @@ class LicenseScanner:
     def scan(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """doc_id, paragraph, family, probability, shared_pairs and first_word (of the surest window) of every notice."""
         # Whatever stands between two line ends without a letter or digit parts paragraphs.
-        paragraphs = docs.where(_has_cue(F.col(text))).select(F.col(doc_id).alias("doc_id"), F.posexplode(
-            F.split(text, "\\n[^\\p{L}\\p{N}]*\\n")).alias("paragraph", "body")).where(_has_cue(F.col("body")))
+        paragraphs = docs.where(_may_count(F.col(text))).select(F.col(doc_id).alias("doc_id"), F.posexplode(
+            F.split(text, "\\n[^\\p{L}\\p{N}]*\\n")).alias("paragraph", "body")).where(_may_count(F.col("body")))
         windows = paragraphs.select("doc_id", "paragraph", F.xxhash64("body").alias("body_hash"), F.explode(
             _windows(_words(F.col("body")))).alias("w")).select("doc_id", "paragraph", "body_hash", "w.start", "w.words")
         found = self._judge(windows).where((F.col("probability") >= self.threshold) & (F.col("shared_pairs") >= MIN_SHARED_PAIRS))

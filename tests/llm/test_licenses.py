@@ -51,6 +51,13 @@ def test_odd_rows(spark, scanner):
     assert scanner.scan(docs.limit(0)).count() == 0
 
 
+def test_every_paragraph_is_searched(spark, scanner):
+    """Names count without any word like licence beside them, and so do names of one word."""
+    rows = [(1, f"{WALK}\n\nThe code is released under MPL-2.0.", 0.5, "x"), (2, "The source code is released under the GPLv3.", 0.5, "x")]
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in scanner.scan(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == [(1, 1, "mpl-2.0"), (2, 0, "gpl")]
+
+
 def test_training_without_documents(spark):
     assert LicenseScanner.train(spark, spark.createDataFrame([], SCHEMA)).threshold >= MIN_PROBABILITY
 
