@@ -52,7 +52,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training sequence and place of every piece of every document; sequences keep the order of the mixture."""
-    return packing.pack_in_order(packing.token_pieces(docs, packing.tokenizer_path(), position=POSITION))
+    return packing.pack_in_order(spark, packing.token_pieces(docs, packing.tokenizer_path(), position=POSITION))
 
 
 STAGES = [

@@ -5,7 +5,8 @@ by best-fit decreasing. A lower bound from dual-feasible functions certifies a p
 beaten; the other partitions exchange their pieces and are packed again, and the better packing stays.
 
 Documents that come in an order worth keeping, such as a mixture of sources, are packed in consecutive stretches instead.
-These exchange nothing, and their sequences are numbered in the order of the documents.
+Stretches that are not certified exchange pieces with their neighbours only, and sequences are numbered in the order of
+the documents.
 
 A null or empty text is one end token. Rows that repeat an id are packed as documents of their own.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -144,20 +145,13 @@ def _pack_groups(pieces: DataFrame, size: int) -> DataFrame:
     return pieces.select(*columns).groupBy("part").applyInArrow(pack, schema)
 
 
-def pack_sequences(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_TOKENS,
-                   partition_pieces: int = PARTITION_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
-    """``pieces`` (as from ``token_pieces``) with ``sequence_id`` and ``offset``: gapless from 0 in every sequence."""
-
-    def packed(rows: DataFrame, turn: int) -> DataFrame:
-        parts = max(1, -(-rows.count() // partition_pieces))
-        # Another seed each turn mixes the pieces of all partitions that are packed again.
-        part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn)), F.lit(parts)) + F.lit(turn << 40)
-        return staged(spark, _pack_groups(rows.withColumn("part", part), size), "packed")
+def _exchange(pieces: DataFrame, packed: Callable[[DataFrame, int], DataFrame], exchanges: int) -> DataFrame:
+    """Pack ``pieces`` by ``packed`` and pack parts that miss their bound again, up to ``exchanges`` times, while that helps."""
 
     def sequences(rows: DataFrame) -> int:
         return rows.where("offset = 0").count()
 
-    current, certified = packed(staged(spark, pieces, "pieces"), 0), []
+    current, certified = packed(pieces, 0), []
     for turn in range(1, exchanges + 1):
         certified.append(current.where("used = bound"))
         current = current.where("used > bound")
@@ -167,31 +161,53 @@ def pack_sequences(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_
         if sequences(again) >= sequences(current):
             break
         current = again
-    return reduce(DataFrame.unionByName, certified, current).select(
+    return reduce(DataFrame.unionByName, certified, current)
+
+
+def pack_sequences(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_TOKENS,
+                   partition_pieces: int = PARTITION_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
+    """``pieces`` (as from ``token_pieces``) with ``sequence_id`` and ``offset``: gapless from 0 in every sequence."""
+
+    def packed(rows: DataFrame, turn: int) -> DataFrame:
+        parts = max(1, -(-rows.count() // partition_pieces))
+        # Another seed each turn mixes the pieces of all partitions that are packed again.
+        part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn)), F.lit(parts)) + F.lit(turn << 40)
+        return staged(spark, _pack_groups(rows.withColumn("part", part), size), "packed")
+
+    return _exchange(staged(spark, pieces, "pieces"), packed, exchanges).select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("part") * (1 << 20) + F.col("local")).alias("sequence_id"), "offset")
 
 
-def pack_in_order(pieces: DataFrame, size: int = SEQUENCE_TOKENS, stretch: int = STRETCH) -> DataFrame:
+def pack_in_order(spark: SparkSession, pieces: DataFrame, size: int = SEQUENCE_TOKENS, stretch: int = STRETCH,
+                  exchanges: int = EXCHANGES) -> DataFrame:
     """As ``pack_sequences``, but pieces only share a sequence if their ``position`` lies in the same ``stretch``.
 
-    Sequences are numbered by the position of their first piece, so that any run of them holds what the same part of the
-    documents holds. Pieces of one document have one position.
+    Stretches that miss their lower bound are packed again together with such neighbours, in stretches twice as long each
+    time. Sequences are numbered by the stretch and then the position of their first piece, so that any run of them holds
+    what the same part of the documents holds. Pieces of one document have one position.
     """
+    schema = f"part bigint, {_PIECE}, position bigint, sequence_id bigint, offset bigint, used bigint, bound bigint"
+    columns = ["part", "doc_id", "piece", "start", "length", "ids_crc32", "position"]
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("position", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        local, offset = best_fit(table["length"].to_numpy(), size)
+        lengths = table["length"].to_numpy()
+        local, offset = best_fit(lengths, size)
         first = np.flatnonzero(offset == 0)
         number = np.empty(len(first), np.int64)
-        number[local[first]] = np.arange(len(first))
-        part = table["part"][0].as_py() << 32
-        return table.drop_columns(["part", "position"]).append_column("sequence_id", pa.array(part + number[local])).append_column(
-            "offset", pa.array(offset))
-
-    dealt = pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "position",
-                          F.floor(F.col("position") / stretch).alias("part"))
-    return dealt.groupBy("part").applyInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
+        # All pieces of a stretch are packed together, so no other group numbers sequences that begin in it.
+        number[local[first]] = (table["position"].to_numpy()[first] // stretch << 32) + np.arange(len(first))
+        for name, column in (("sequence_id", number[local]), ("offset", offset), ("used", np.full(len(lengths), len(first))),
+                             ("bound", np.full(len(lengths), lower_bound(lengths, size)))):
+            table = table.append_column(name, pa.array(column, pa.int64()))
+        return table
+
+    def packed(rows: DataFrame, turn: int) -> DataFrame:
+        dealt = rows.withColumn("part", F.floor(F.col("position") / (stretch << turn))).select(*columns)
+        return staged(spark, dealt.groupBy("part").applyInArrow(pack, schema), "packed")
+
+    return _exchange(pieces, packed, exchanges).select(*columns[1:-1], "sequence_id", "offset")
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

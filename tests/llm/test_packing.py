@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from martlet.llm.packing import best_fit, lower_bound, pack_sequences, token_pieces, tokenizer_path
+from martlet.llm.packing import best_fit, lower_bound, pack_in_order, pack_sequences, token_pieces, tokenizer_path
 
 
 def test_pieces_hold_the_ids_of_whole_texts(spark):
@@ -49,3 +49,20 @@ def test_sequences_are_gapless_after_exchanges(spark):
         assert at <= 100
     assert len(by_sequence) <= 1.1 * lower_bound(np.array([r[3] for r in rows]), 100)
     assert pack_sequences(spark, pieces.limit(0)).count() == 0
+
+
+def test_stretches_exchange_with_neighbours(spark):
+    """Two stretches of five pieces each need three sequences alone and five together; the certified one stays as it is."""
+    lengths = [36] * 10 + [100, 60, 40]
+    rows = [(i, 0, 0, n, 7, i) for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long, position long")
+    out = pack_in_order(spark, pieces, size=100, stretch=5).orderBy("sequence_id", "offset").collect()
+    by_sequence = {}
+    for r in out:
+        by_sequence.setdefault(r["sequence_id"], []).append((r["doc_id"], r["offset"]))
+    assert sorted(r["doc_id"] for r in out) == list(range(13))
+    assert len(by_sequence) == 7
+    assert [min(d for d, _ in members) // 5 for members in by_sequence.values()] == [0, 0, 0, 1, 1, 2, 2]
+    for members in by_sequence.values():
+        assert [at for _, at in members] == [sum(lengths[d] for d, _ in members[:i]) for i in range(len(members))]
+    assert pack_in_order(spark, pieces.limit(0)).count() == 0
