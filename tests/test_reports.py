@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import types as T
 
 from martlet.plans import jobs
-from martlet.plans.reports import history_problems
+from martlet.plans.reports import history_problems, stale_fact_statuses
 
 HIST = T.StructType([T.StructField("k", T.LongType()), T.StructField("valid_from", T.TimestampNTZType()),
                      T.StructField("valid_to", T.TimestampNTZType()), T.StructField("scd_id", T.StringType())])
@@ -67,3 +67,20 @@ def test_percentiles_within_rank_bound(spark, data_dir):
             target, slack = math.ceil(q * n), max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[month][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_late_lines_read_only_the_columns_they_show(spark, data_dir, monkeypatch):
+    loaded = spark.range(2, 10**6).withColumnRenamed("id", "order_item_id")
+    monkeypatch.setattr(jobs.incremental, "incremental_fact", lambda *_: loaded)
+    missed = jobs.late_lines_missed(spark, str(data_dir / "sf0.001"))
+    assert [r["order_item_id"] for r in missed.collect()] == [1]
+    assert {os.path.basename(path) for path in missed.inputFiles()} == {"raw_orders.parquet", "raw_order_items.parquet"}
+
+
+def test_stale_statuses_compare_nulls_and_exact_text(spark):
+    at = dt.datetime(2024, 1, 1)
+    fact = spark.createDataFrame([(1, 1, "OPEN", at), (2, 2, None, at), (3, 3, None, at), (4, 4, "open", at)],
+                                 "order_item_id bigint, order_id bigint, order_status string, loaded_at timestamp_ntz")
+    now = spark.createDataFrame([(1, "OPEN"), (2, None), (3, "OPEN"), (4, "OPEN")], "order_id bigint, order_status string")
+    stale = stale_fact_statuses(fact, now).collect()
+    assert sorted((r["order_item_id"], r["fact_status"], r["current_status"]) for r in stale) == [(3, None, "OPEN"), (4, "open", "OPEN")]
