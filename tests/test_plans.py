@@ -9,6 +9,7 @@ from martlet.plans import jobs
 from martlet.plans.fact import JoinTuning, build_fact
 from martlet.plans.mart import Mart
 from martlet.plans.reports import sales_by_department
+from martlet.session import apply_mart_conf, new_work_dir
 
 
 def plan_text(df):
@@ -59,3 +60,11 @@ def test_incremental_filter_reaches_the_scan(spark, data_dir):
     late = after_mark("order_date", dt.datetime(2024, 12, 1))
     text = plan_text(build_fact(mart.staged("orders"), mart.staged("order_items"), mart.dimensions(), order_filter=late))
     assert "GreaterThan(order_date,2024-12-01" in text
+
+
+def test_a_task_reads_no_more_than_it_can_sort(spark):
+    # Spark counts 4 MB more for each file, so 80 small ones fill several tasks.
+    folder = new_work_dir(spark, "files")
+    spark.range(0, 8000, 1, 80).write.parquet(folder)
+    apply_mart_conf(spark)
+    assert spark.read.parquet(folder).rdd.getNumPartitions() >= 80 * 4 // 32
