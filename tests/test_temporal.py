@@ -56,6 +56,12 @@ def test_null_keys_bypass_the_shuffle(spark):
         point_in_time_join(left, dim, "key", "k", "at", broadcast=True).columns
 
 
+def test_unmatched_rows_do_not_compute_the_left_side_twice(spark):
+    dim, left = frames(spark)
+    plan = point_in_time_join(left, dim, "key", "k", "at", broadcast=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
+
+
 def test_current_hierarchy_report_salted(spark, data_dir):
     from martlet.plans import reports
     from martlet.plans.mart import Mart
