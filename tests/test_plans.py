@@ -7,6 +7,7 @@ import pytest
 from martlet.operators.incremental import after_mark
 from martlet.plans import jobs
 from martlet.plans.fact import JoinTuning, build_fact
+from martlet.plans.incremental import IncrementalFact
 from martlet.plans.mart import Mart
 from martlet.plans.reports import sales_by_department
 from martlet.session import apply_mart_conf, new_work_dir
@@ -68,3 +69,14 @@ def test_a_task_reads_no_more_than_it_can_sort(spark):
     spark.range(0, 8000, 1, 80).write.parquet(folder)
     apply_mart_conf(spark)
     assert spark.read.parquet(folder).rdd.getNumPartitions() >= 80 * 4 // 32
+
+
+def test_statuses_of_loaded_lines_need_no_dimension(spark, data_dir):
+    mart = Mart(spark, str(data_dir / "sf0.001"), materialize=False)
+    runs = IncrementalFact(mart.store, mart.staged("orders"), mart.staged("order_items"), mart.dimensions(),
+                           columns=["order_id", "order_status", "loaded_at"])
+    loaded = runs.run_all(["2023-01-01 02:00:00", "2023-02-01 02:00:00"])
+    assert set(loaded.columns) == {"order_item_id", "order_id", "order_date", "order_date_key", "order_status", "loaded_at"}
+    whole = IncrementalFact(Mart(spark, mart.sources.folder).store, mart.staged("orders"), mart.staged("order_items"), mart.dimensions())
+    expected = whole.run_all(["2023-01-01 02:00:00", "2023-02-01 02:00:00"]).select(*loaded.columns)
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, expected.collect())) != []
