@@ -40,10 +40,10 @@ def run_order_status_stream(spark: SparkSession, orders_stream: DataFrame, store
     def publish(batch: DataFrame, batch_id: int) -> None:
         if ledger.seen(batch_id):
             return
+        # Stored first, since every reading of the batch itself repeats the aggregation and its state.
+        changed = store.write(f"{name}_changed", batch.select(*COLUMNS))
         current = store.read(name)
-        batch = batch.select(*COLUMNS)
-        new = batch if current is None else upsert(current, batch, "order_id")
-        ledger.publish(new, batch_id)
+        ledger.publish(changed if current is None else upsert(current, changed, "order_id"), batch_id)
 
     writer = status_aggregation(orders_stream).writeStream.outputMode("update").foreachBatch(publish)
     run_available(writer, checkpoint)
