@@ -8,11 +8,10 @@ Four kinds of check, each passing when it finds no violation:
 * ``relationships``: child rows whose non-NULL key is absent from the parent
   (counted as rows, repeats included).
 
-``run_checks`` scans each table once and sends the offending values of every
-not-null, unique and accepted-values check of every table through a single
-aggregation, and counts child keys per key before anti-joining them to their
-parent, so a hot key is combined map-side before it is shuffled.  The result always has one row per
-declared check; an empty table passes.
+``run_checks`` evaluates all checks in one plan that shuffles little: rows leave
+their task only with a value that offends or must be unique, or with a child key
+whose parents are too many to broadcast, and equal ones are combined before.
+The result always has one row per declared check; an empty table passes.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.operators.joins import DEFAULT_BROADCAST_LIMIT, measured_bytes_many
+
 
 @dataclass(frozen=True)
 class Check:
@@ -48,50 +49,68 @@ def _value_text(col: str) -> F.Column:
     return F.col(col).cast("string")
 
 
-def violations(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame | None:
+def _fault(check: Check) -> F.Column:
+    """Whether a row by itself offends a not-null or accepted-values check."""
+    value = F.col(check.column)
+    return value.isNull() if check.test == "not_null" else value.isNotNull() & ~value.isin(list(check.values))
+
+
+def _fitting_parents(tables: dict[str, DataFrame], links: list[Check], limit: int) -> set[tuple]:
+    """The parent keys, as (table, column), that are small enough to broadcast."""
+    parents = list({(c.parent, c.parent_column): None for c in links})
+    sizes = measured_bytes_many([tables[t].select(c) for t, c in parents]) if parents else []
+    return {parent for parent, size in zip(parents, sizes) if size <= limit}
+
+
+def violations(tables: dict[str, DataFrame], checks: list[Check],
+               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame | None:
     """Offending values per check: (check_id, value, rows).  not_null gives one row with a NULL value.
 
-    Each table is scanned once: every row emits a (check, value) pair for each
-    column-level check it violates or must be counted for, and all pairs of all
-    tables go through one aggregation, combined map-side before its shuffle.
-    Relationship checks count child keys first and anti-join them to the parent.
+    Only rows that offend a not-null or accepted-values check leave their task
+    for it.  Values that must be unique are counted in their own type, next to
+    a small check number, all whole numbers in one aggregation and all other
+    values in a second one.  Child keys are looked up where they are read when
+    the parent's keys can be broadcast, and else counted per key before they
+    are anti-joined to the parent.
     """
+    number = {c: F.lit(i).cast("smallint").alias("check") for i, c in enumerate(checks)}
     by_table: dict[str, list[Check]] = {}
     for c in checks:
-        if c.test != "relationships":
-            by_table.setdefault(c.table, []).append(c)
-    parts = []
+        by_table.setdefault(c.table, []).append(c)
+    faults, unique = [], {"bigint": [], "string": []}
     for table, table_checks in by_table.items():
-        col = F.col
-        pairs = []
-        for c in table_checks:
-            check_id = F.lit(c.id)
-            if c.test == "not_null":
-                pairs.append(F.when(col(c.column).isNull(), F.struct(check_id.alias("check_id"),
-                                                                      F.lit(None).cast("string").alias("value"))))
-            elif c.test == "unique":
-                pairs.append(F.when(col(c.column).isNotNull(), F.struct(check_id.alias("check_id"),
-                                                                         _value_text(c.column).alias("value"))))
-            elif c.test == "accepted_values":
-                outside = col(c.column).isNotNull() & ~col(c.column).isin(list(c.values))
-                pairs.append(F.when(outside, F.struct(check_id.alias("check_id"), _value_text(c.column).alias("value"))))
-        emitted = tables[table].select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull())
-        parts.append(emitted.select("p.check_id", "p.value"))
-    results = []
-    stacked = _union(parts)
-    if stacked is not None:
-        per_value = stacked.groupBy("check_id", "value").agg(F.count(F.lit(1)).alias("rows"))
-        unique_ids = [c.id for c in checks if c.test == "unique"]
-        results.append(per_value.where(~F.col("check_id").isin(unique_ids) | (F.col("rows") > 1)))
-    for c in checks:
-        if c.test != "relationships":
-            continue
-        child = tables[c.table].where(F.col(c.column).isNotNull()).groupBy(F.col(c.column).alias("_k")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        parent = tables[c.parent].select(F.col(c.parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphans = child.join(parent, "_k", "left_anti")
-        results.append(orphans.select(F.lit(c.id).alias("check_id"), _value_text("_k").alias("value"), "rows"))
-    return _union([r.select("check_id", "value", F.col("rows").cast("bigint")) for r in results])
+        alone = [c for c in table_checks if c.test in ("not_null", "accepted_values")]
+        if alone:
+            pairs = [F.when(_fault(c), F.struct(number[c], (F.lit(None).cast("string") if c.test == "not_null"
+                                                            else _value_text(c.column)).alias("value"))) for c in alone]
+            offending = tables[table].where(reduce(lambda a, b: a | b, [_fault(c) for c in alone]))
+            faults.append(offending.select(F.explode(F.array(*pairs)).alias("p")).where("p IS NOT NULL").select("p.*"))
+        kinds = dict(tables[table].dtypes)
+        for kind in unique:
+            counted = [c for c in table_checks if c.test == "unique"
+                       and (kinds[c.column] in ("bigint", "int", "smallint", "tinyint")) == (kind == "bigint")]
+            pairs = [F.struct(number[c], F.col(c.column).cast(kind).alias("value")) for c in counted]
+            if pairs:
+                unique[kind].append(tables[table].select(F.explode(F.array(*pairs)).alias("p")).where(
+                    "p.value IS NOT NULL").select("p.*"))
+    per_value = lambda rows: rows.groupBy("check", "value").agg(F.count(F.lit(1)).alias("rows"))
+    results = [per_value(_union(faults))] if faults else []
+    results += [per_value(_union(rows)).where("rows > 1") for rows in unique.values() if rows]
+    links = [c for c in checks if c.test == "relationships"]
+    fitting = _fitting_parents(tables, links, broadcast_limit)
+    for c in links:
+        child = tables[c.table].select(F.col(c.column).alias("_k")).where("_k IS NOT NULL")
+        parent = tables[c.parent].select(F.col(c.parent_column).alias("_k")).where("_k IS NOT NULL").distinct()
+        count = lambda rows: rows.groupBy("_k").agg(F.count(F.lit(1)).alias("rows"))
+        if (c.parent, c.parent_column) in fitting:
+            orphans = count(child.join(F.broadcast(parent), "_k", "left_anti"))
+        else:
+            orphans = count(child).join(parent, "_k", "left_anti")
+        results.append(orphans.select(number[c], F.col("_k").alias("value"), "rows"))
+    found = _union([r.select("check", _value_text("value").alias("value"), F.col("rows").cast("bigint")) for r in results])
+    if found is None:
+        return None
+    return found.select(F.element_at(F.array(*[F.lit(c.id) for c in checks]), F.col("check") + 1).alias("check_id"), "value", "rows")
 
 
 def _checks_frame(spark: SparkSession, checks: list[Check]) -> DataFrame:
